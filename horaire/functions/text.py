@@ -121,3 +121,19 @@ def name_words(c: Column | str) -> Column:
     """Distinct words of a folded name, split at every character that is not a letter or digit."""
     parts = F.split(fold_name(c), r"[^\p{L}\p{N}]+")
     return F.array_distinct(F.filter(parts, lambda w: F.length(w) > 0))
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp as the TIMESTAMP instant with the same UTC wall clock.
+
+    Event-time operators (watermarks, windows) need TIMESTAMP; going through
+    epoch microseconds keeps the conversion exact whatever the session zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col_of(ts)))
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=(F.unix_micros(col_of(ts)) / 1_000_000).cast("decimal(18,6)"))
