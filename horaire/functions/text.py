@@ -27,9 +27,13 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters U+0000 to U+0020, for trimming without a regular expression.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
+
+
 def trim_edges(c: Column | str) -> Column:
     """Remove leading and trailing characters at or below U+0020; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), EDGE_CHARS, "")
+    return F.btrim(col_of(c), F.lit(CONTROL_AND_SPACE))
 
 
 def clean_int(c: Column | str) -> Column:

@@ -25,7 +25,7 @@ KEY_PART = r"^[0-9_]*$"
 # Prefix shared by predictions and notices: quotes, 'null', 'null', direction.
 _PREFIX = r'"*null\s*null\s*([AR])\s*'
 # Prediction: arrival digits, then a signed wait or a phrase, then a unit made of spaces, m and n.
-PREDICTION = "^" + _PREFIX + r"([0-9]+)\s*(-?[0-9]+|A l'arret|A l'approche)[\smn]*$"
+PREDICTION = "^" + _PREFIX + r"([0-9]+)\s*(-?[0-9]+|A l'arret|A l'approche)[\smn]*\z"
 AT_STOP_PHRASES = ("A l'arret", "A l'approche")
 
 # Status texts the API announces instead of a prediction.
@@ -42,7 +42,7 @@ STATUSES = (
     "SERVICE",
     "SERVICE TERMINE",
 )
-NOTICE = "^" + _PREFIX + r"null\s*(" + "|".join(STATUSES) + r"|\.+|INFO INDISPO\s*\.+)$"
+NOTICE = "^" + _PREFIX + r"null\s*(" + "|".join(STATUSES) + r"|\.+|INFO INDISPO\s*\.+)\z"
 
 TIMETABLE_COLUMNS = ("stamp", "line", "stop", "direction", "arrival_time", "delay", "message", "next")
 
@@ -159,20 +159,21 @@ def decode_items(items: DataFrame) -> DataFrame:
 
     Adds kind, direction, arrival_time, delay and message, with the timetable's
     conventions: unparsed rows lose line and stop; placeholders keep only stamp,
-    line and next.
+    line and next. Each pattern runs once per token: a full-match replacement
+    rewrites a matching token to its groups joined by '|' (a character tokens
+    never hold, since the payload was split on it), and leaves others unchanged.
     """
-    t = trim_edges(F.col("token"))
-    df = items.withColumns(
-        {
-            "_t": t,
-            "_pdir": F.regexp_extract(t, PREDICTION, 1),
-            "_ndir": F.regexp_extract(t, NOTICE, 1),
-        }
+    df = items.withColumn("_t", trim_edges(F.col("token")))
+    df = df.withColumn("_p", F.regexp_replace("_t", PREDICTION, "$1|$2|$3"))
+    df = df.withColumn(
+        "_n", F.when(~F.col("_p").contains("|"), F.regexp_replace("_t", NOTICE, "$1|$2"))
     )
-    is_pred = F.col("_pdir") != ""
-    is_notice = ~is_pred & (F.col("_ndir") != "")
-    digits = F.regexp_extract("_t", PREDICTION, 2)
-    wait = F.regexp_extract("_t", PREDICTION, 3)
+    pred = F.split("_p", r"\|")
+    notice = F.split("_n", r"\|")
+    is_pred = F.col("_p").contains("|")
+    is_notice = F.coalesce(F.col("_n").contains("|"), F.lit(False))
+    digits = pred[1]
+    wait = pred[2]
     arrival = F.when(
         F.length(digits) == 12,
         F.try_make_timestamp_ntz(
@@ -193,17 +194,17 @@ def decode_items(items: DataFrame) -> DataFrame:
         {
             "line": F.when(k != KIND_ERROR, F.col("line")),
             "stop": F.when(k.isin(KIND_PREDICTION, KIND_NOTICE), F.col("stop")),
-            "direction": F.when(k == KIND_PREDICTION, F.col("_pdir"))
-            .when(k == KIND_NOTICE, F.col("_ndir"))
+            "direction": F.when(k == KIND_PREDICTION, pred[0])
+            .when(k == KIND_NOTICE, notice[0])
             .when(k == KIND_ERROR, F.lit("error")),
             "arrival_time": F.when(k == KIND_PREDICTION, arrival),
             "delay": F.when(
                 k == KIND_PREDICTION,
                 F.when(wait.isin(*AT_STOP_PHRASES), F.lit(0)).otherwise(wait.try_cast("int")),
             ),
-            "message": F.when(k == KIND_NOTICE, F.regexp_extract("_t", NOTICE, 2)).when(k == KIND_ERROR, F.col("_t")),
+            "message": F.when(k == KIND_NOTICE, notice[1]).when(k == KIND_ERROR, F.col("_t")),
         }
-    ).drop("_t", "_pdir", "_ndir")
+    ).drop("_t", "_p", "_n")
 
 
 def poll_slots(poll_lines: DataFrame) -> DataFrame:

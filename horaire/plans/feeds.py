@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from horaire.functions import geo
 from horaire.operators import graph, gtfs, schedule
-from horaire.sources.storage import output_path, read_table, stage_parquet
+from horaire.sources.storage import output_path, read_table, spread_small_input, stage_parquet
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,8 @@ SERVICE_WEEKS = (dt.date(2017, 11, 27), dt.date(2017, 12, 10))
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_files")
+    """The raw feed lines, spread over all cores when they arrive in too few splits."""
+    return spread_small_input(read_table(spark, data_dir, "feed_files"))
 
 
 def table(spark: SparkSession, data_dir: str, stem: str) -> DataFrame:

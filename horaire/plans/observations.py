@@ -13,14 +13,22 @@ from pyspark.sql import types as T
 
 from horaire.functions.text import clean_int, trim_edges
 from horaire.operators import polls, reports
-from horaire.sources.storage import output_path, publish_table, read_report, read_table, write_report
+from horaire.sources.storage import (
+    output_path,
+    publish_table,
+    read_report,
+    read_table,
+    spread_small_input,
+    write_report,
+)
 
 GRID_LINE = 138
 GRID_DIRECTION = "A"
 
 
 def poll_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "poll_lines")
+    """The raw poll table, spread over all cores when it arrives in too few splits."""
+    return spread_small_input(read_table(spark, data_dir, "poll_lines"))
 
 
 def timetable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Use every core on inputs that arrive in fewer splits than the cluster has cores.
+
+    A large input already scans in many more splits than cores and is left as
+    it is (no shuffle). A small one, such as a single-row-group file, would
+    otherwise be parsed by one task; one round-robin repartition spreads it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_poll_log(spark: SparkSession, path: str) -> DataFrame:
     """Headerless poll logs as whole text lines (never split at commas), one row per line.
 
