@@ -51,7 +51,13 @@ def publish_feed_table(df: DataFrame, stem: str, replace_feeds_only: bool = Fals
     name = f"{database}.gtfs_{stem}" if database else f"gtfs_{stem}"
     ordered = df.select(*[n for n, _ in gtfs.LAYOUTS[stem]], "feed_id")
     if replace_feeds_only and spark.catalog.tableExists(name):
-        ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            ordered.write.insertInto(name, overwrite=True)
+        finally:
+            spark.conf.set(key, before)
     else:
         ordered.write.mode("overwrite").partitionBy("feed_id").format("parquet").saveAsTable(name)
     return spark.table(name).select(*_layout_columns(stem))
