@@ -20,4 +20,38 @@ def available() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql")) if _SQL_DIR.exists() else []
 
 
+def over_timetable(query: str) -> str:
+    """A query over ``timetable_actual``, computed from the poll log by the reference SQL."""
+    return f"WITH timetable_actual AS ({_load('load_actual_timetable')}) {query}"
+
+
+# Reports whose result the observation table states exactly.
+_TIMETABLE_REPORTS = {
+    "observed_lines": "SELECT DISTINCT line FROM timetable_actual",
+    "notice_vocabulary": (
+        "SELECT DISTINCT message FROM timetable_actual WHERE direction <> 'error' AND message IS NOT NULL"
+    ),
+    "unparsed_count": "SELECT count(*) FILTER (WHERE direction = 'error') AS n FROM timetable_actual",
+    "stops_by_direction": (
+        "SELECT DISTINCT line, direction, stop FROM timetable_actual "
+        "WHERE stop IS NOT NULL AND direction IN ('A', 'R')"
+    ),
+    "stops_in_both_directions": (
+        "SELECT line, stop FROM (SELECT DISTINCT line, direction, stop FROM timetable_actual "
+        "WHERE stop IS NOT NULL AND direction IN ('A', 'R')) GROUP BY line, stop "
+        "HAVING count(DISTINCT direction) = 2"
+    ),
+    "wait_stats_by_stop_hour": (
+        "SELECT line, direction, stop, date_trunc('hour', stamp) AS hour_start, count(*) AS n, "
+        "avg(delay) AS mean_wait, min(delay) AS min_wait, max(delay) AS max_wait FROM timetable_actual "
+        "WHERE NOT next AND line IS NOT NULL AND stop IS NOT NULL AND arrival_time IS NOT NULL "
+        "AND delay IS NOT NULL AND direction IN ('A', 'R') GROUP BY ALL"
+    ),
+}
+
 ORACLE: dict[str, str] = {name: _load(name) for name in available()}
+ORACLE.update({name: over_timetable(q) for name, q in _TIMETABLE_REPORTS.items()})
+ORACLE["duplicate_polls"] = (
+    "SELECT poll_id, count(*) AS n_copies FROM poll_lines GROUP BY poll_id HAVING count(*) >= 2"
+)
+ORACLE["load_stops_mapping"] = "SELECT line, bdgeo, stop_id FROM stop_crosswalk"
