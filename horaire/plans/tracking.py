@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from horaire.operators import adherence, gtfs, passages, schedule
+from horaire.operators import adherence, gtfs, models, passages, schedule
 from horaire.plans.feeds import feed_files
 from horaire.plans.observations import timetable
 from horaire.sources.storage import publish_table, read_table
@@ -88,3 +88,9 @@ def observed_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_span_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return adherence.service_span_check(mapped_schedule(spark, data_dir), observed_passages(spark, data_dir))
+
+
+def arrival_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the arrival-error model on four poll minutes in five and score every prediction."""
+    errors = passages.prediction_errors(timetable(spark, data_dir))
+    return models.fit_and_score(models.error_features(errors))

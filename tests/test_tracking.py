@@ -97,3 +97,13 @@ def test_excess_wait_time_formula(spark):
     r = adherence.excess_wait_time(planned, seen).first()
     assert abs(r.swt_min - 5.0) < 1e-9
     assert abs(r.awt_min - (4 + 324 + 100) / 60.0) < 1e-9
+
+
+def test_error_model_beats_the_mean_on_held_out_polls(spark, sf_small):
+    from horaire.operators import models
+    from horaire.plans import observations, tracking
+
+    scored = tracking.arrival_error_model(spark, sf_small).cache()
+    r = models.holdout_errors(scored).first()
+    assert r.n > 0 and r.model_mae <= r.baseline_mae
+    assert scored.count() == passages.prediction_errors(observations.timetable(spark, sf_small)).count()
