@@ -133,7 +133,8 @@ def mapped_schedule(
         trips.select("feed_id", "service_id", "trip_id", "route_id", "direction_id"),
         ["feed_id", "service_id"],
     )
-    lines = routes.select("feed_id", "route_id", numeric_line(F.col("route_short_name")).alias("line"))
+    # One line per route even when a routes line is repeated in the feed.
+    lines = routes.groupBy("feed_id", "route_id").agg(F.min(numeric_line(F.col("route_short_name"))).alias("line"))
     dated_trips = dated_trips.join(lines, ["feed_id", "route_id"], "left")
     calls = dated_trips.join(
         stop_times.select("feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_time"),
@@ -162,21 +163,13 @@ def stop_order(schedule: DataFrame) -> DataFrame:
     first sequence number. Two grouped passes; windows only rank small aggregates.
     """
     mapped = schedule.where(F.col("line").isNotNull() & F.col("direction").isNotNull() & F.col("stop").isNotNull())
-    per_trip = mapped.groupBy("line", "direction", "service_date", "trip_id", "feed_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    per_trip = mapped.groupBy("line", "direction", "service_date", "trip_id").agg(F.count(F.lit(1)).alias("_n"))
     best = per_trip.groupBy("line", "direction").agg(
         F.min(
-            F.struct(
-                (-F.col("_n")).alias("k1"), F.col("trip_id").alias("k2"), F.col("service_date").alias("k3"),
-                F.col("feed_id").alias("k4"),
-            )
+            F.struct((-F.col("_n")).alias("k1"), F.col("trip_id").alias("k2"), F.col("service_date").alias("k3"))
         ).alias("_b")
-    ).select(
-        "line", "direction",
-        F.col("_b.k2").alias("trip_id"), F.col("_b.k3").alias("service_date"), F.col("_b.k4").alias("feed_id"),
-    )
-    calls = mapped.join(best, ["line", "direction", "trip_id", "service_date", "feed_id"])
+    ).select("line", "direction", F.col("_b.k2").alias("trip_id"), F.col("_b.k3").alias("service_date"))
+    calls = mapped.join(best, ["line", "direction", "trip_id", "service_date"])
     firsts = calls.groupBy("line", "direction", "stop").agg(F.min("stop_sequence").alias("_seq"))
     w = Window.partitionBy("line", "direction").orderBy(F.col("_seq").asc_nulls_last(), F.col("stop"))
     return firsts.select(

@@ -80,7 +80,7 @@ def grid_stops(spark: SparkSession, data_dir: str, line: int = GRID_LINE, direct
     ids = (
         stops.where((trim_edges("line") == str(line)) & (F.col("Direction") == direction))
         .select(clean_int("BDGEOstop").alias("bdgeo"))
-        .where(F.col("bdgeo").isNotNull() & (F.col("bdgeo") != 0))
+        .where(F.col("bdgeo") > 0)
         .distinct()
         .orderBy("bdgeo")
         .limit(reports.MAX_GRID_STOPS + 1)

@@ -13,7 +13,9 @@ _SQL_DIR = Path(__file__).with_name("sql_reference")
 
 
 def _load(name: str) -> str:
-    return (_SQL_DIR / f"{name}.sql").read_text()
+    """A query file, prefixed with the shared poll-parse stages it selects from."""
+    stages = (_SQL_DIR / "parts" / "poll_stages.sql").read_text()
+    return stages + "\n" + (_SQL_DIR / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
@@ -21,8 +23,8 @@ def available() -> list[str]:
 
 
 def over_timetable(query: str) -> str:
-    """A query over ``timetable_actual``, computed from the poll log by the reference SQL."""
-    return f"WITH timetable_actual AS ({_load('load_actual_timetable')}) {query}"
+    """A query over ``timetable_actual``, computed from the poll log by the reference SQL stages."""
+    return (_SQL_DIR / "parts" / "poll_stages.sql").read_text() + "\n" + query
 
 
 # Reports whose result the observation table states exactly.
@@ -51,7 +53,8 @@ _TIMETABLE_REPORTS = {
 
 ORACLE: dict[str, str] = {name: _load(name) for name in available()}
 ORACLE.update({name: over_timetable(q) for name, q in _TIMETABLE_REPORTS.items()})
-ORACLE["duplicate_polls"] = (
+ORACLE["duplicate_polls"] = over_timetable(
     "SELECT poll_id, count(*) AS n_copies FROM poll_lines GROUP BY poll_id HAVING count(*) >= 2"
 )
 ORACLE["load_stops_mapping"] = "SELECT line, bdgeo, stop_id FROM stop_crosswalk"
+ORACLE["unparsed_count"] = over_timetable("SELECT count(*) AS n FROM unparsed")

@@ -1,53 +1,2 @@
 -- The observation table: one row per placeholder (stop-less key) or per kept stop message.
-WITH lines AS (
-    SELECT regexp_replace(text, '\r$', '') AS t FROM poll_lines
-), shaped AS (
-    SELECT
-        try_cast(regexp_extract(t, '^([0-9]+)-', 1) AS INTEGER) AS y,
-        try_cast(regexp_extract(t, '^[0-9]+-([0-9]+)-', 1) AS INTEGER) AS mo,
-        try_cast(regexp_extract(t, '^[0-9]+-[0-9]+-([0-9]+);', 1) AS INTEGER) AS d,
-        try_cast(regexp_extract(t, '^[^;]*;([0-9]+):', 1) AS INTEGER) AS h,
-        try_cast(regexp_extract(t, '^[^;]*;[0-9]+:([0-9]+);', 1) AS INTEGER) AS mi,
-        regexp_extract(t, '^[^;]*;[^;]*;([0-9_]*);', 1) AS k,
-        regexp_extract(t, '^[^;]*;[^;]*;[0-9_]*;(.*)$', 1, 's') AS payload
-    FROM lines
-    WHERE regexp_full_match(t, '[0-9]+-[0-9]+-[0-9]+;[0-9]+:[0-9]+;[0-9_]*;.*', 's')
-), recs AS (
-    SELECT
-        try(make_timestamp(y, mo, d, h, mi, 0.0)) AS stamp,
-        string_split(rtrim(k, '_'), '_') AS parts,
-        regexp_replace(payload, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS p
-    FROM shaped
-), keyed AS (
-    SELECT stamp, parts, len(parts) - 1 AS n_stops,
-        CASE WHEN p = '' THEN [''] WHEN rtrim(p, '|') = '' THEN []::VARCHAR[]
-             ELSE string_split(rtrim(p, '|'), '|') END AS tokens
-    FROM recs WHERE stamp IS NOT NULL
-), placeholders AS (
-    SELECT stamp, try_cast(parts[1] AS INTEGER) AS line, NULL::INTEGER AS stop, NULL::VARCHAR AS direction,
-        NULL::TIMESTAMP AS arrival_time, NULL::INTEGER AS delay, NULL::VARCHAR AS message, false AS next
-    FROM keyed WHERE n_stops = 0
-), slots AS (
-    SELECT stamp, try_cast(parts[1] AS INTEGER) AS line, try_cast(parts[2 + i // 2] AS INTEGER) AS stop,
-        i % 2 = 1 AS next, regexp_replace(tokens[i + 1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS tok
-    FROM (SELECT *, unnest(range(least(len(tokens), 2 * n_stops))) AS i FROM keyed WHERE n_stops > 0)
-), decoded AS (
-    SELECT *,
-        regexp_extract(tok, '^"*null\s*null\s*([AR])\s*([0-9]+)\s*(-?[0-9]+|A l''arret|A l''approche)[\smn]*$',
-                       ['dir', 'digits', 'wait']) AS pr,
-        regexp_extract(tok, '^"*null\s*null\s*([AR])\s*null\s*(ARRET NON DESSERVI|ARRET REPORTE|BUS SUIVANT DEVIE|DERNIER PASSAGE|DEVIATION|NON COMMENCE|PAS DE SERVICE|PERTURBATIONS|PREMIER PASSAGE|SERVICE|SERVICE TERMINE|\.+|INFO INDISPO\s*\.+)$',
-                       ['dir', 'status']) AS nt
-    FROM slots
-)
-SELECT * FROM placeholders
-UNION ALL
-SELECT stamp,
-    CASE WHEN pr.dir <> '' OR nt.dir <> '' THEN line END AS line,
-    CASE WHEN pr.dir <> '' OR nt.dir <> '' THEN stop END AS stop,
-    CASE WHEN pr.dir <> '' THEN pr.dir WHEN nt.dir <> '' THEN nt.dir ELSE 'error' END AS direction,
-    CASE WHEN pr.dir <> '' AND length(pr.digits) = 12 THEN try(strptime(pr.digits, '%Y%m%d%H%M')) END AS arrival_time,
-    CASE WHEN pr.dir <> '' THEN
-        CASE WHEN pr.wait IN ('A l''arret', 'A l''approche') THEN 0 ELSE try_cast(pr.wait AS INTEGER) END END AS delay,
-    CASE WHEN pr.dir <> '' THEN NULL WHEN nt.dir <> '' THEN nt.status ELSE tok END AS message,
-    next
-FROM decoded
+SELECT * FROM timetable_actual

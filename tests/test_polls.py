@@ -2,12 +2,7 @@
 
 import datetime as dt
 
-import pytest
-
-from helpers import assert_same_rows, duckdb_rows
 from horaire.operators import polls
-from horaire.plans import observations
-from horaire.plans.sql import ORACLE
 
 T = dt.datetime
 
@@ -91,13 +86,6 @@ def test_slot_count_is_min_of_tokens_and_twice_the_stops(spark):
     assert sorted(per_poll[2], key=str) == sorted([(None, 0, False), (None, 0, True), (5, 1, False), (5, 1, True)], key=str)
 
 
-@pytest.mark.parametrize("table_dir", ["sf_small", "odd_dir"])
-def test_timetable_matches_reference_sql(spark, request, table_dir):
-    data_dir = request.getfixturevalue(table_dir)
-    expected = duckdb_rows(ORACLE["load_actual_timetable"], data_dir)
-    assert_same_rows(observations.timetable(spark, data_dir), expected)
-
-
 def test_parse_has_no_python_and_no_shuffle(spark):
     df = polls.actual_timetable(_lines(spark, ["2017-11-30;08:00;138_7;null null A 201711300804 4 mn |"]))
     plan = df._jdf.queryExecution().executedPlan().toString()

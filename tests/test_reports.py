@@ -10,6 +10,17 @@ from horaire.plans import observations, stops
 from horaire.plans.sql import ORACLE
 
 JOBS = {
+    "load_actual_timetable": observations.timetable,
+    "poll_records": observations.poll_records,
+    "quarantine_poll_lines": observations.quarantine_poll_lines,
+    "empty_polls": observations.empty_polls,
+    "poll_slots": observations.poll_slots,
+    "arrival_predictions": observations.arrival_predictions,
+    "service_notices": observations.service_notices,
+    "unparsed_messages": observations.unparsed_messages,
+    "frequent_unparsed_messages": observations.frequent_unparsed_messages,
+    "late_poll_arrivals": observations.late_poll_arrivals,
+    "poll_quality_by_line_hour": observations.poll_quality_by_line_hour,
     "observed_lines": observations.observed_lines,
     "notice_vocabulary": observations.notice_vocabulary,
     "unparsed_count": observations.unparsed_count,
@@ -21,9 +32,15 @@ JOBS = {
 }
 
 
+def test_every_reference_sql_has_a_job():
+    assert sorted(ORACLE) == sorted(JOBS)
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_report_matches_reference_sql(spark, sf_small, name):
-    assert_same_rows(JOBS[name](spark, sf_small), duckdb_rows(ORACLE[name], sf_small))
+def test_job_matches_reference_sql(spark, request, tables, name):
+    data_dir = request.getfixturevalue(tables)
+    assert_same_rows(JOBS[name](spark, data_dir), duckdb_rows(ORACLE[name], data_dir))
 
 
 def test_grid_takes_the_minimum_and_keeps_unseen_stops(spark):
