@@ -12,10 +12,15 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql_reference")
 
 
+def _stages(name: str) -> str:
+    """The shared stages a query selects from: feed-line splitting for gtfs_* tables, else the poll parse."""
+    part = "feed_stages" if name.startswith("gtfs_") else "poll_stages"
+    return (_SQL_DIR / "parts" / f"{part}.sql").read_text()
+
+
 def _load(name: str) -> str:
-    """A query file, prefixed with the shared poll-parse stages it selects from."""
-    stages = (_SQL_DIR / "parts" / "poll_stages.sql").read_text()
-    return stages + "\n" + (_SQL_DIR / f"{name}.sql").read_text()
+    """A query file, prefixed with the shared stages it selects from."""
+    return _stages(name) + "\n" + (_SQL_DIR / f"{name}.sql").read_text()
 
 
 def available() -> list[str]:

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same_rows, duckdb_rows
 from horaire.operators import reports
-from horaire.plans import observations, stops
+from horaire.plans import feeds, observations, stops
 from horaire.plans.sql import ORACLE
 
 JOBS = {
@@ -29,6 +29,10 @@ JOBS = {
     "wait_stats_by_stop_hour": observations.wait_stats_by_stop_hour,
     "duplicate_polls": observations.duplicate_polls,
     "load_stops_mapping": stops.load_stops_mapping,
+    "load_theoretical_timetable": feeds.load_theoretical_timetable,
+    **{f"gtfs_{stem}": feeds.gtfs_query(stem) for stem in (
+        "stops", "stop_times", "calendar", "calendar_dates", "routes", "trips", "shapes", "frequencies",
+        "fare_attributes", "transfers", "feed_info")},
 }
 
 
