@@ -21,8 +21,20 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "stop_order": ("mapped_schedule",),
     "observed_headways": ("observed_passages",),
     "service_span_check": ("mapped_schedule", "observed_passages"),
+    "vehicle_legs": ("observed_passages", "stop_order"),
+    "stop_adherence": ("mapped_schedule", "observed_passages"),
+    "trip_adherence": ("stop_adherence",),
+    "adherence_report": ("stop_adherence",),
+    "excess_wait_time": ("mapped_schedule", "observed_passages"),
+    "observed_run_times": ("vehicle_legs", "mapped_schedule"),
+    "stop_coverage_audit": ("operator_stops",),
+    "line_stop_names": ("operator_stops",),
+    "crosswalk_coverage": ("operator_stops", "gtfs_stops"),
 }
 
+# Reference files that only serve other queries (no job of their own name).
+HELPERS = ("operator_stops",)
+
 
 def _stage_body(part: str) -> str:
     """The CTE list of a stage file, without its leading comments and WITH keyword."""
@@ -88,5 +100,5 @@ _TIMETABLE_REPORTS = {
     "load_stops_mapping": "SELECT line, bdgeo, stop_id FROM stop_crosswalk",
 }
 
-ORACLE: dict[str, str] = {name: compose(name) for name in available()}
+ORACLE: dict[str, str] = {name: compose(name) for name in available() if name not in HELPERS}
 ORACLE.update({name: over_timetable(q) for name, q in _TIMETABLE_REPORTS.items()})
