@@ -62,4 +62,22 @@ WITH lines AS (
     UNION ALL SELECT stamp, line, stop, direction, arrival_time, delay, NULL, next FROM predictions
     UNION ALL SELECT stamp, line, stop, direction, NULL, NULL, message, next FROM notices
     UNION ALL SELECT stamp, NULL, NULL, direction, NULL, NULL, message, next FROM unparsed
+), timetable_rows AS (
+    SELECT poll_id, received_at, stamp, line, NULL::INTEGER AS stop, NULL::VARCHAR AS direction,
+        NULL::TIMESTAMP AS arrival_time, NULL::INTEGER AS delay, NULL::VARCHAR AS message, false AS next FROM placeholders
+    UNION ALL SELECT p.poll_id, s.received_at, p.stamp, p.line, p.stop, p.direction, p.arrival_time, p.delay, NULL, p.next
+        FROM predictions p JOIN (SELECT DISTINCT poll_id, received_at FROM poll_lines) s USING (poll_id)
+    UNION ALL SELECT n.poll_id, s.received_at, n.stamp, n.line, n.stop, n.direction, NULL, NULL, n.message, n.next
+        FROM notices n JOIN (SELECT DISTINCT poll_id, received_at FROM poll_lines) s USING (poll_id)
+    UNION ALL SELECT u.poll_id, s.received_at, u.stamp, NULL, NULL, u.direction, NULL, NULL, u.message, u.next
+        FROM unparsed u JOIN (SELECT DISTINCT poll_id, received_at FROM poll_lines) s USING (poll_id)
+), copies AS (
+    SELECT poll_id, count(*) AS n_copies FROM poll_lines GROUP BY poll_id
+), rows_once AS (
+    -- Rows of one copy of each response: copies are identical, so each distinct row's count divides evenly.
+    SELECT r.* EXCLUDE (m, n_copies) FROM (
+        SELECT t.*, c.n_copies FROM (
+            SELECT poll_id, received_at, stamp, line, stop, direction, arrival_time, delay, message, next, count(*) AS m
+            FROM timetable_rows GROUP BY ALL) t JOIN copies c USING (poll_id)
+    ) r, unnest(range(CAST(r.m / r.n_copies AS BIGINT)))
 )
