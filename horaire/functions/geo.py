@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from horaire.functions.bind import let as _let
+
 
 @dataclass(frozen=True)
 class Ellipsoid:
@@ -63,17 +65,6 @@ ZONES = {
 NTF_TO_WGS84 = (-168.0, -60.0, 320.0)
 
 
-def _let(value: Column, body) -> Column:
-    """Bind ``value`` to a lambda variable and evaluate ``body`` on it.
-
-    Each projection stage is bound once, so a later stage that uses a value
-    several times refers to the variable instead of repeating its expression.
-    This keeps the expression tree linear even when the optimizer pushes a
-    filter on the result below the projection.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _conformal_series(chi: Column, e: float) -> Column:
     """Geodetic latitude from conformal latitude (Snyder 1987, eq. 3-5), error about e^10."""
     e2, e4, e6, e8 = e**2, e**4, e**6, e**8

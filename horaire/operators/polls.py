@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from horaire.functions.text import EDGE_CHARS, digits_to_int, trim_edges
+from horaire.functions.bind import let
+from horaire.functions.text import digits_to_int, trim_edges
 
 # Shape of a well-formed line: date digits, time digits, a key of digits and
 # underscores, then any payload (';' included).
@@ -67,23 +68,21 @@ def classify_lines(poll_lines: DataFrame) -> DataFrame:
     Adds ``stamp``, ``key``, ``payload`` (NULL unless kept) and ``reason``:
     NULL for a kept line, ``bad_shape`` when the text does not have the line's
     shape, ``bad_date`` when it does but its numbers form no valid date-time.
-    One trailing carriage return is ignored.
+    One trailing carriage return is ignored. Each intermediate value is its
+    own column, computed once per line.
     """
-    text = F.regexp_replace("text", r"\r\z", "")
-    parts = F.split(text, ";", 4)
-    shaped = (
-        (F.size(parts) == 4)
-        & parts[0].rlike(DATE_PART)
-        & parts[1].rlike(TIME_PART)
-        & parts[2].rlike(KEY_PART)
-    )
-    df = poll_lines.withColumns({"_parts": parts, "_shaped": F.coalesce(shaped, F.lit(False))})
-    df = df.withColumn("stamp", F.when(F.col("_shaped"), _minute_stamp(F.col("_parts")[0], F.col("_parts")[1])))
+    text = F.col("text")
+    body = F.when(text.endswith("\r"), F.expr("substring(text, 1, length(text) - 1)")).otherwise(text)
+    df = poll_lines.withColumn("_parts", F.split(body, ";", 4))
+    p = F.col("_parts")
+    shaped = (F.size(p) == 4) & p[0].rlike(DATE_PART) & p[1].rlike(TIME_PART) & p[2].rlike(KEY_PART)
+    df = df.withColumn("_shaped", F.coalesce(shaped, F.lit(False)))
+    df = df.withColumn("stamp", F.when(F.col("_shaped"), _minute_stamp(p[0], p[1])))
     ok = F.col("stamp").isNotNull()
     return df.withColumns(
         {
-            "key": F.when(ok, F.col("_parts")[2]),
-            "payload": F.when(ok, F.col("_parts")[3]),
+            "key": F.when(ok, p[2]),
+            "payload": F.when(ok, p[3]),
             "reason": F.when(~F.col("_shaped"), F.lit("bad_shape")).when(~ok, F.lit("bad_date")),
         }
     ).drop("_parts", "_shaped")
@@ -113,8 +112,8 @@ def _payload_tokens(payload: Column) -> Column:
 
     An empty payload gives one empty token; a payload made only of '|' gives none.
     """
-    trimmed = F.regexp_replace(payload, EDGE_CHARS, "")
-    stripped = F.regexp_replace(trimmed, r"\|+$", "")
+    trimmed = trim_edges(payload)
+    stripped = F.rtrim(trimmed, F.lit("|"))
     return (
         F.when(trimmed == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -122,56 +121,87 @@ def _payload_tokens(payload: Column) -> Column:
     )
 
 
+def decode_token(token: Column) -> Column:
+    """Decode one token into struct(text, pred, notice).
+
+    ``text`` is the edge-trimmed token; ``pred`` the [direction, arrival digits,
+    wait] of a prediction and ``notice`` the [direction, status] of a notice,
+    each NULL when the token is not of that form. Each pattern runs once, as a
+    full-match replacement that rewrites a matching token to its groups joined
+    by '|' (a character no token holds, since the payload was split on it).
+    """
+    def on_trimmed(text: Column) -> Column:
+        as_pred = F.regexp_replace(text, PREDICTION, "$1|$2|$3")
+        return let(as_pred, lambda pv: let(
+            F.when(~pv.contains("|"), F.regexp_replace(text, NOTICE, "$1|$2")),
+            lambda nv: F.struct(
+                text.alias("text"),
+                F.when(pv.contains("|"), F.split(pv, r"\|")).alias("pred"),
+                F.when(nv.contains("|"), F.split(nv, r"\|")).alias("notice"),
+            ),
+        ))
+
+    return let(trim_edges(token), on_trimmed)
+
+
 def poll_items(poll_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per placeholder or per stop message of every well-formed line.
 
-    Stop-less keys give one placeholder row (``slot`` NULL); keys naming stops give
-    one row per token kept, pairing token i with stop i div 2 (surplus tokens and
-    stops vanish). Columns: poll_id, stamp, line, stop, stop_index, next, token,
-    ``keep`` columns of the raw table, and ``kind``. One generate, no shuffle.
+    Stop-less keys give one placeholder row (``_stopless`` true); keys naming
+    stops give one row per token kept, pairing token i with stop i div 2
+    (surplus tokens and stops vanish). Columns: poll_id, stamp, ``keep``
+    columns of the raw table, line, stop, stop_index, next, token. One
+    generate and no shuffle; the key and payload are split once per line.
     """
-    recs = classify_lines(poll_lines).where(F.col("reason").isNull())
-    parts = _key_parts(F.col("key"))
-    n_stops = F.size(parts) - 1
-    tokens = F.when(n_stops == 0, F.array(F.lit(None).cast("string"))).otherwise(
-        F.slice(_payload_tokens(F.col("payload")), 1, F.greatest(n_stops, F.lit(1)) * 2)
+    # Rejected lines get no slots instead of being filtered out, and the generator
+    # is an outer one: Spark would otherwise infer a size filter on the slot
+    # array and push it below these projections, repeating the whole parse.
+    recs = classify_lines(poll_lines)
+    recs = recs.withColumn("_kparts", _key_parts(F.col("key")))
+    recs = recs.withColumn("_n", F.size("_kparts") - 1)
+    recs = recs.withColumn(
+        "_tokens",
+        F.when(F.col("reason").isNotNull(), F.array().cast("array<string>"))
+        .when(F.col("_n") == 0, F.array(F.lit(None).cast("string")))
+        .otherwise(F.slice(_payload_tokens(F.col("payload")), 1, F.greatest(F.col("_n"), F.lit(1)) * 2)),
+    )
+    slots = F.transform(
+        "_tokens",
+        lambda t, i: F.struct(
+            (F.col("_n") == 0).alias("stopless"),
+            F.when(F.col("_n") > 0, (i / 2).cast("int")).alias("stop_index"),
+            F.when(F.col("_n") > 0, F.get(F.col("_kparts"), (i / 2).cast("int") + 1)).alias("stop"),
+            (i % 2 == 1).alias("next"),
+            t.alias("token"),
+            decode_token(t).alias("dec"),
+        ),
     )
     exploded = recs.select(
         "poll_id", "stamp", *keep,
-        parts.alias("_parts"),
-        (n_stops == 0).alias("_stopless"),
-        F.posexplode(tokens).alias("_i", "token"),
-    )
-    idx = (F.col("_i") / 2).cast("int")
+        digits_to_int(F.col("_kparts")[0]).alias("line"),
+        F.explode_outer(slots).alias("_s"),
+    ).where(F.col("_s").isNotNull())
     return exploded.select(
-        "poll_id", "stamp", *keep,
-        digits_to_int(F.col("_parts")[0]).alias("line"),
-        F.when(~F.col("_stopless"), digits_to_int(F.get(F.col("_parts"), idx + 1))).alias("stop"),
-        F.when(~F.col("_stopless"), idx).alias("stop_index"),
-        (F.col("_i") % 2 == 1).alias("next"),
-        "token",
-        F.col("_stopless"),
+        "poll_id", "stamp", *keep, "line",
+        digits_to_int(F.col("_s.stop")).alias("stop"),
+        F.col("_s.stop_index").alias("stop_index"),
+        F.col("_s.next").alias("next"),
+        F.col("_s.token").alias("token"),
+        F.col("_s.stopless").alias("_stopless"),
+        F.col("_s.dec").alias("_dec"),
     )
 
 
 def decode_items(items: DataFrame) -> DataFrame:
-    """Classify each token as prediction, notice or unparsed and decode its fields.
+    """Classify each item as placeholder, prediction, notice or unparsed and type its fields.
 
     Adds kind, direction, arrival_time, delay and message, with the timetable's
     conventions: unparsed rows lose line and stop; placeholders keep only stamp,
-    line and next. Each pattern runs once per token: a full-match replacement
-    rewrites a matching token to its groups joined by '|' (a character tokens
-    never hold, since the payload was split on it), and leaves others unchanged.
+    line and next. Every input here is a field of the generated item, so a
+    filter on the result never repeats the token decoding.
     """
-    df = items.withColumn("_t", trim_edges(F.col("token")))
-    df = df.withColumn("_p", F.regexp_replace("_t", PREDICTION, "$1|$2|$3"))
-    df = df.withColumn(
-        "_n", F.when(~F.col("_p").contains("|"), F.regexp_replace("_t", NOTICE, "$1|$2"))
-    )
-    pred = F.split("_p", r"\|")
-    notice = F.split("_n", r"\|")
-    is_pred = F.col("_p").contains("|")
-    is_notice = F.coalesce(F.col("_n").contains("|"), F.lit(False))
+    pred = F.col("_dec.pred")
+    notice = F.col("_dec.notice")
     digits = pred[1]
     wait = pred[2]
     arrival = F.when(
@@ -184,11 +214,11 @@ def decode_items(items: DataFrame) -> DataFrame:
     )
     kind = (
         F.when(F.col("_stopless"), F.lit(KIND_PLACEHOLDER))
-        .when(is_pred, F.lit(KIND_PREDICTION))
-        .when(is_notice, F.lit(KIND_NOTICE))
+        .when(pred.isNotNull(), F.lit(KIND_PREDICTION))
+        .when(notice.isNotNull(), F.lit(KIND_NOTICE))
         .otherwise(F.lit(KIND_ERROR))
     )
-    df = df.withColumn("kind", kind)
+    df = items.withColumn("kind", kind)
     k = F.col("kind")
     return df.withColumns(
         {
@@ -202,9 +232,9 @@ def decode_items(items: DataFrame) -> DataFrame:
                 k == KIND_PREDICTION,
                 F.when(wait.isin(*AT_STOP_PHRASES), F.lit(0)).otherwise(wait.try_cast("int")),
             ),
-            "message": F.when(k == KIND_NOTICE, notice[1]).when(k == KIND_ERROR, F.col("_t")),
+            "message": F.when(k == KIND_NOTICE, notice[1]).when(k == KIND_ERROR, F.col("_dec.text")),
         }
-    ).drop("_t", "_p", "_n")
+    ).drop("_dec")
 
 
 def poll_slots(poll_lines: DataFrame) -> DataFrame:
