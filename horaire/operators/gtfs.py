@@ -144,6 +144,18 @@ def _field(name: str) -> Column:
     return F.nullif(F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int"))), F.lit(""))
 
 
+def split_known_files(feed_files: DataFrame) -> DataFrame:
+    """Data lines of every known file with their fields and header names (one pass over all files)."""
+    return _with_header(feed_files.where(F.col("file_name").isin(*KNOWN_FILES)))
+
+
+def conformed_from_split(split: DataFrame, stem: str, keep_line_no: bool = False) -> DataFrame:
+    """One file of every feed, from :func:`split_known_files`, conformed to its layout as text."""
+    cols = [_field(name).alias(name) for name, _ in LAYOUTS[stem]]
+    extra = ["line_no"] if keep_line_no else []
+    return split.where(F.col("file_name") == file_name(stem)).select("feed_id", *extra, *cols)
+
+
 def conformed(feed_files: DataFrame, stem: str, keep_line_no: bool = False) -> DataFrame:
     """One file of every feed conformed to its layout as text: feed_id then layout columns."""
     lines = feed_files.where(F.col("file_name") == file_name(stem))

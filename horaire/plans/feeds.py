@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,18 +74,29 @@ def load_theoretical_timetable(
     """
     files = feed_files(spark, data_dir)
     gtfs.warn_unknown_files(files)
-    for stem in gtfs.stems_present(files):
-        conformed = gtfs.conformed(files, stem)
-        if stage_dir:
-            conformed = stage_parquet(conformed, f"{stage_dir.rstrip('/')}/{stem}")
-        publish_feed_table(gtfs.typed(conformed, stem), stem, database=database)
+    # Every table comes from one split of the feed lines, kept for the duration of the load
+    # (memory, then local disk); a lost block is recomputed from the scan.
+    split = gtfs.split_known_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for stem in gtfs.stems_present(files):
+            conformed = gtfs.conformed_from_split(split, stem)
+            if stage_dir:
+                conformed = stage_parquet(conformed, f"{stage_dir.rstrip('/')}/{stem}")
+            publish_feed_table(gtfs.typed(conformed, stem), stem, database=database)
+    finally:
+        split.unpersist()
     return gtfs.data_line_counts(files)
 
 
 def upsert_feeds(spark: SparkSession, files: DataFrame, database: str | None = None) -> None:
     """Load the feeds in ``files``: each replaces its own rows in every gtfs_* table."""
-    for stem in gtfs.STEMS:
-        publish_feed_table(gtfs.gtfs_table(files, stem), stem, replace_feeds_only=True, database=database)
+    split = gtfs.split_known_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for stem in gtfs.STEMS:
+            table = gtfs.typed(gtfs.conformed_from_split(split, stem), stem)
+            publish_feed_table(table, stem, replace_feeds_only=True, database=database)
+    finally:
+        split.unpersist()
 
 
 def upsert_feed_tables(spark: SparkSession, data_dir: str, database: str = "gtfs_upserts") -> DataFrame:
