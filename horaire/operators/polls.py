@@ -314,3 +314,13 @@ def line_item_counts(poll_lines: DataFrame) -> DataFrame:
             "n_errors": F.when(has_stops, n_tokens - n_pred - n_notice).otherwise(0),
         }
     )
+
+
+def lines_possibly_for(poll_lines: DataFrame, line: int) -> DataFrame:
+    """Lines that can hold stop messages of ``line``: a cheap necessary condition on the raw text.
+
+    A kept line whose key starts with that line number (leading zeros allowed)
+    and names a stop contains ';<zeros><line>_', so every other line can be
+    skipped before the parse without changing any result about that line.
+    """
+    return poll_lines.where(F.col("text").rlike(f";0*{int(line)}_"))

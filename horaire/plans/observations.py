@@ -88,15 +88,20 @@ def grid_stops(spark: SparkSession, data_dir: str, line: int = GRID_LINE, direct
     return [r.bdgeo for r in ids.collect()]
 
 
+def line_timetable(spark: SparkSession, data_dir: str, line: int) -> DataFrame:
+    """Observation rows parsed only from the poll lines that can concern ``line``."""
+    return polls.actual_timetable(polls.lines_possibly_for(poll_lines(spark, data_dir), line))
+
+
 def next_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = grid_stops(spark, data_dir)
-    return reports.next_arrivals(timetable(spark, data_dir), GRID_LINE, GRID_DIRECTION, stops)
+    return reports.next_arrivals(line_timetable(spark, data_dir, GRID_LINE), GRID_LINE, GRID_DIRECTION, stops)
 
 
 def delay_grid(spark: SparkSession, data_dir: str, line: int = GRID_LINE, direction: str = GRID_DIRECTION) -> DataFrame:
     """Waits on one line and direction, one row per poll minute and one column per listed stop."""
     stops = grid_stops(spark, data_dir, line, direction)
-    arrivals = reports.next_arrivals(timetable(spark, data_dir), line, direction, stops)
+    arrivals = reports.next_arrivals(line_timetable(spark, data_dir, line), line, direction, stops)
     return reports.delay_grid(arrivals, stops)
 
 

@@ -86,3 +86,19 @@ def test_worst_stops_rank_in_order(spark, sf_small):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 20
     waits = [r.mean_wait for r in rows]
     assert waits == sorted(waits, reverse=True)
+
+
+def test_line_prefilter_keeps_every_row_of_the_line(spark, sf_small, odd_dir):
+    from pyspark.sql import functions as F
+
+    from horaire.operators import polls as ops
+
+    for data_dir in (sf_small, odd_dir):
+        whole = observations.timetable(spark, data_dir).where(F.col("line") == 138).where(F.col("stop").isNotNull())
+        narrowed = observations.line_timetable(spark, data_dir, 138).where(F.col("line") == 138).where(
+            F.col("stop").isNotNull())
+        assert_same_rows(narrowed, [tuple(r) for r in whole.collect()])
+    zero_padded = spark.createDataFrame(
+        [(1, None, dt.datetime(2017, 11, 30, 8, 1), "2017-11-30;08:00;0138_7;null null A 201711300804 4 mn |")],
+        "poll_id bigint, route_code string, received_at timestamp_ntz, text string")
+    assert ops.lines_possibly_for(zero_padded, 138).count() == 1
