@@ -154,8 +154,9 @@ REFERENCE_CHECKS = (
 def feed_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and check, the referencing rows whose value the feed does not define (anti-joins)."""
     files = feed_files(spark, data_dir)
-    tables = {stem: gtfs.gtfs_table(files, stem) for stem in {c[1] for c in REFERENCE_CHECKS} | {
-        r[0] for c in REFERENCE_CHECKS for r in c[3]}}
+    split = gtfs.split_known_files(files)
+    used = {c[1] for c in REFERENCE_CHECKS} | {r[0] for c in REFERENCE_CHECKS for r in c[3]}
+    tables = {stem: gtfs.typed(gtfs.conformed_from_split(split, stem), stem) for stem in used}
     orphans = None
     for name, src, col, targets in REFERENCE_CHECKS:
         refs = None
