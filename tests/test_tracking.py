@@ -107,3 +107,23 @@ def test_error_model_beats_the_mean_on_held_out_polls(spark, sf_small):
     r = models.holdout_errors(scored).first()
     assert r.n > 0 and r.model_mae <= r.baseline_mae
     assert scored.count() == passages.prediction_errors(observations.timetable(spark, sf_small)).count()
+
+
+def test_trajectories_follow_kept_legs(spark):
+    def at(m):
+        return T(2017, 11, 30, 8, m)
+
+    seen = spark.createDataFrame(
+        [(1, "A", s, p, at(m)) for s, p, m in [(10, 1, 0), (11, 1, 3), (12, 1, 7), (13, 1, 9),
+                                                 (10, 2, 1), (12, 2, 30)]],
+        "line int, direction string, stop int, passage int, observed_time timestamp_ntz",
+    )
+    order = spark.createDataFrame([(1, "A", i, s) for i, s in enumerate((10, 11, 12, 13))],
+                                  "line int, direction string, position int, stop int")
+    legs = passages.vehicle_legs(seen, order)
+    runs = {(r.start_stop, r.start_passage): r for r in passages.vehicle_trajectories(legs, order, seen).collect()}
+    # 10/1 and 10/2 both reach 11/1; the shorter leg (10/2, 2 minutes) is kept, so 10/1 starts no run.
+    assert set(runs) == {(10, 2)}
+    run = runs[(10, 2)]
+    assert (run.end_stop, run.end_passage, run.n_stops) == (13, 1, 4)
+    assert run.start_time == at(1) and run.end_time == at(9)
