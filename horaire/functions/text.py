@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters at or below U+0020 (controls and the space), trimmed at both ends.
-EDGE_CHARS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-
 # Strict numeric shapes; Spark's casts alone would also accept '1d', 'NaN' or '0x1'.
 INT_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
 SIGNED_DIGITS = r"^[+-]?[0-9]+$"
@@ -85,11 +82,6 @@ def ntz_seconds(ts: Column | str) -> Column:
     return F.timestamp_diff("SECOND", epoch, col_of(ts))
 
 
-def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Minutes (fractional) from one zone-less timestamp to another."""
-    return (ntz_seconds(end) - ntz_seconds(start)) / 60.0
-
-
 def csv_fields(c: Column | str) -> Column:
     """Split one RFC 4180 line into its unquoted fields, as an array of strings."""
     raw = F.regexp_extract_all(col_of(c), F.lit(CSV_FIELD), 1)
@@ -102,13 +94,6 @@ def csv_fields(c: Column | str) -> Column:
     )
 
 
-def csv_quote(c: Column | str) -> Column:
-    """Quote a field for CSV when it holds a comma, quote or line break; NULL becomes ''."""
-    c = col_of(c)
-    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(c.isNull(), F.lit("")).when(c.rlike('[,"\r\n]'), quoted).otherwise(c)
-
-
 # Accented capitals and lower-case letters of Latin-1 and their plain forms, one to one.
 ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿŸ"
 PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOOooooooUUUUuuuuYyyY"

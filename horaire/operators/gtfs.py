@@ -91,9 +91,6 @@ LAYOUTS: dict[str, list[tuple[str, str]]] = {
 STEMS = tuple(LAYOUTS)
 KNOWN_FILES = tuple(f"{s}.txt" for s in STEMS)
 
-SQL_TYPES = {"string": "string", "int": "int", "bigint": "bigint", "double": "double", "date": "date", "time": "timestamp_ntz"}
-
-
 def file_name(stem: str) -> str:
     return f"{stem}.txt"
 

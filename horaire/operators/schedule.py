@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from horaire.functions.text import ntz_seconds
 
-DIRECTION_BY_ID = {0: "A", 1: "R"}
-
-
 def routes_for_line(routes: DataFrame, line: str) -> DataFrame:
     """Routes whose short name equals ``line`` as text (no numeric cast, so 'N15' is harmless)."""
     return routes.where(F.col("route_short_name") == F.lit(str(line)))

@@ -7,15 +7,12 @@ cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet input table ``<data_dir>/<name>.parquet``."""
@@ -103,16 +100,3 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet copy of ``df`` and read it back (cuts the lineage)."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise let the planner shuffle.
-
-    Used for per-file headers and similar dimensions whose size grows with the
-    number of feeds, not with the facts.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.info("not broadcasting a side of %d rows", n)
-    return df
