@@ -70,11 +70,10 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
     keyed.join(holders, "address").select("address", header.alias("header")).write.parquet(f"{path}/records")
 
     # By page as well as by address: the copies of one payload stay spread until one of them is left.
-    addressed = own.withColumn("address", F.sha2("payload", 256))
-    held = addressed.join(
-        holders.withColumnRenamed("address", "held"),
-        F.col("page_id").eqNullSafe(F.col("holder")) & (F.col("address") == F.col("held")), "left_semi")
-    nth = F.row_number().over(Window.partitionBy("page_id", "address").orderBy(F.lit(0)))
+    page = F.coalesce("page_id", F.lit(-1))
+    addressed = own.select("payload", page.alias("page"), F.sha2("payload", 256).alias("address"))
+    held = addressed.join(holders.select(F.coalesce("holder", F.lit(-1)).alias("page"), "address"), ["page", "address"], "left_semi")
+    nth = F.row_number().over(Window.partitionBy("page", "address").orderBy(F.lit(0)))
     held.withColumn("nth", nth).filter("nth = 1").select("address", "payload").write.parquet(f"{path}/payloads")
     return Archive(pages.sparkSession, path)
 

@@ -24,7 +24,7 @@ from horaire.llm.staging import stage
 from horaire.sources.storage import read_table
 
 #: Documents whose probabilities one task moves together.
-BLOCK_DOCS = 20_000
+BLOCK_DOCS = 1_000
 #: Documents of a source that the last level leaves to the landing, besides the two still open.
 LANDING_DOCS = 12
 #: Most copies of one document in the mix.
