@@ -1,11 +1,9 @@
-"""Connected components of a keyed graph with DataFrame joins.
+"""Connected components and chains of a keyed graph with DataFrame joins.
 
-Min-label propagation: every node starts labelled by its own id and repeatedly
-takes the smallest label among itself and its neighbours, until no label
-changes. Each round is one join and one grouped min, fully distributed; the
-number of rounds is the largest component's diameter. Lineage is cut with
-``checkpoint()`` (to the cluster's checkpoint folder) every few rounds so long
-chains neither grow the plan nor force recomputation after an executor loss.
+Both algorithms need a number of rounds that grows with the logarithm of the
+longest path, and they run until nothing changes. Every round is written with
+``checkpoint()`` to the cluster's checkpoint folder, so plans stay small and a
+lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -13,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 1000
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number and order-free checksum of the rows: equal for equal sets of edges."""
+    row = edges.agg(F.count("*"), F.sum(F.xxhash64(*edges.columns).cast("decimal(38,0)"))).first()
+    return row[0], row[1]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, scope: str, node: str = "node") -> DataFrame:
@@ -22,36 +23,43 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scope: str, node: s
 
     ``nodes``: columns (scope, node); ``edges``: columns (scope, src, dst), both
     ends being nodes of the same scope. Returns (scope, node, component).
+
+    Alternates two steps that keep components intact: every node hands its larger
+    neighbours, then its smaller ones, to the smallest node that it knows. In the
+    end each component is a star around its smallest node.
     """
-    # The loop re-plans its inputs every round: start from a checkpoint so each
-    # round's plan is small and independent of how the inputs were computed.
-    edges = edges.checkpoint()
-    nodes = nodes.checkpoint()
-    sym = (
-        edges.select(scope, F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(scope, F.col("dst").alias("a"), F.col("src").alias("b")))
-        .where(F.col("a") != F.col("b"))
+    # ``a`` is the larger end throughout.
+    stars = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(scope, F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
         .distinct()
+        .checkpoint()
     )
-    labels = nodes.select(scope, F.col(node).alias("a"), F.col(node).alias("label")).distinct()
-    for round_no in range(1, MAX_ROUNDS + 1):
-        offers = sym.join(labels, [scope, "a"]).select(scope, F.col("b").alias("a"), "label")
-        new = (
-            labels.unionByName(offers)
-            .groupBy(scope, "a")
-            .agg(F.min("label").alias("label"))
+    seen = _fingerprint(stars)
+    while seen[0]:
+        both = stars.unionByName(stars.select(scope, F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy(scope, "a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        large = (
+            both.where(F.col("b") > F.col("a")).join(least, [scope, "a"])
+            .select(scope, F.col("b").alias("a"), F.col("low").alias("b")).distinct().checkpoint()
         )
-        # Reliable checkpoints bound the lineage; the rounds in between are cached and
-        # can always be recomputed from the last checkpoint if an executor is lost.
-        new = new.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), [scope, "a"]).where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+        least = large.groupBy(scope, "a").agg(F.min("b").alias("low"))
+        met = large.join(least, [scope, "a"])
+        stars = (
+            met.select(scope, "a", F.col("low").alias("b"))
+            .unionByName(met.where(F.col("b") != F.col("low")).select(scope, F.col("b").alias("a"), F.col("low").alias("b")))
+            .distinct()
+            .checkpoint()
+        )
+        now = _fingerprint(stars)
+        if now == seen:
             break
-    return labels.select(scope, F.col("a").alias(node), F.col("label").alias("component"))
+        seen = now
+    return (
+        nodes.select(scope, node).distinct()
+        .join(stars.withColumnRenamed("a", node), [scope, node], "left")
+        .select(scope, node, F.coalesce("b", node).alias("component"))
+    )
 
 
 def chain_roots(edges: DataFrame, scope: str) -> DataFrame:
@@ -75,16 +83,15 @@ def chain_roots(edges: DataFrame, scope: str) -> DataFrame:
             F.when(F.col("anc").isNull(), 0).otherwise(1).alias("depth"),
         )
     ).checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
+    while True:
         hop = state.select(scope, F.col("node").alias("anc"), F.col("anc").alias("_anc2"), F.col("depth").alias("_d2"))
         nxt = state.join(hop, [scope, "anc"]).select(
             scope, "node", F.col("_anc2").alias("anc"), (F.col("depth") + F.col("_d2")).alias("depth")
         )
-        nxt = nxt.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else nxt.cache()
+        nxt = nxt.checkpoint()
         moved = nxt.join(state.select(scope, "node", F.col("anc").alias("_old")), [scope, "node"]).where(
             F.col("anc") != F.col("_old")
         ).limit(1).count()
-        state.unpersist()
         state = nxt
         if moved == 0:
             break
