@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horaire.llm.sampling import balanced_ids, held_out
+from horaire.llm.staging import stage
 from horaire.sources.storage import read_table
 
 #: Labelled documents of each label that serve as examples.
 EXAMPLES_PER_LABEL = 2_000
 #: Terms that vectors may have, and the examples that a term must occur in.
-TERMS, LEAST_EXAMPLES = 4_096, 3
+TERMS, LEAST_EXAMPLES = 1_024, 3
 NEIGHBOURS = 15
 #: Examples in one block of postings.
 BLOCK = 64
@@ -124,23 +125,27 @@ def rising(y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return np.repeat([p[0] for p in pools], [int(p[2]) for p in pools])
 
 
-def pick_terms(counts: list[Counter], toxic: np.ndarray) -> list[str]:
-    """Terms whose presence tells the labels apart, the strongest first (chi-squared above 15)."""
-    n, pos = len(toxic), int(toxic.sum())
-    has, with_pos = Counter(), Counter()
-    for c, y in zip(counts, toxic):
-        has.update(c.keys())
-        if y:
-            with_pos.update(c.keys())
+def pick_terms(examples: DataFrame) -> list[str]:
+    """Terms that are more frequent in toxic examples, the strongest first (chi-squared above 15)."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counter, has, toxic = TermCounts(None), Counter(), Counter()
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["toxic"]):
+                terms = counter(text).keys()
+                has.update(terms)
+                if label:
+                    toxic.update(terms)
+        yield pd.DataFrame({"term": list(has), "m": list(has.values()), "hit": [toxic[t] for t in has]})
+
+    size = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("pos")).first()
+    n, pos = size["n"], size["pos"]
     if not 0 < pos < n:
         return []
-    strength = {}
-    for term, m in has.items():
-        if LEAST_EXAMPLES <= m < n:
-            chi = n * (with_pos[term] * n - m * pos) ** 2 / (m * (n - m) * pos * (n - pos))
-            if chi > 15 and with_pos[term] * n > m * pos:
-                strength[term] = chi
-    return sorted(strength, key=lambda t: (-strength[t], t))[:TERMS]
+    strength = n * F.pow(F.col("hit") * n - F.col("m") * pos, 2) / (F.col("m") * (n - F.col("m")) * pos * (n - pos))
+    counted = examples.mapInPandas(count, "term string, m double, hit double").groupBy("term").agg(F.sum("m").alias("m"), F.sum("hit").alias("hit"))
+    telling = counted.filter((F.col("m") >= LEAST_EXAMPLES) & (F.col("m") < n) & (F.col("hit") * n > F.col("m") * pos))
+    return [r["term"] for r in telling.withColumn("chi", strength).filter("chi > 15").orderBy(F.desc("chi"), "term").limit(TERMS).collect()]
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> ExampleIndex:
@@ -148,18 +153,18 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
     picked, totals = balanced_ids(labels.withColumn("toxic", F.when(F.col("toxic").isin(0, 1), F.col("toxic"))), "toxic", per_label)
     own = docs.select("doc_id", "text")
 
+    examples = stage(own.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]), "examples")
+    terms = {t: i for i, t in enumerate(pick_terms(examples))}
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TermCounts(None)
+        counter = TermCounts(terms)
         for batch in batches:
             found = [counter(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
+            yield batch[["doc_id", "toxic"]].assign(terms=[list(c) for c in found], counts=[list(c.values()) for c in found])
 
-    rows = own.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]).mapInPandas(
-        count, "doc_id long, toxic int, terms array<string>, counts array<int>").collect()
+    rows = examples.mapInPandas(count, "doc_id long, toxic int, terms array<int>, counts array<int>").collect()
     rows.sort(key=lambda r: r["doc_id"])
     toxic = np.array([r["toxic"] for r in rows], float)
-    counts = [Counter(dict(zip(r["terms"], r["counts"]))) for r in rows]
-    terms = {t: i for i, t in enumerate(pick_terms(counts, toxic))}
 
     def occur(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter, n, seen = TermCounts(terms), 0, np.zeros(len(terms), np.int64)
@@ -175,7 +180,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
     index = ExampleIndex(terms, idf, np.array([r["doc_id"] for r in rows], np.int64), toxic,
                          np.zeros((len(terms), blocks * BLOCK), np.float32), np.zeros((len(terms), blocks), np.float32),
                          np.array([0.0, 1.0]), np.array([0.0, 1.0]), 0.0)
-    vectors = [index.vector(Counter({terms[t]: n for t, n in c.items() if t in terms})) for c in counts]
+    vectors = [index.vector(Counter(dict(zip(r["terms"], r["counts"])))) for r in rows]
     for i, (at, w) in enumerate(vectors):
         index.weights[at, i] = w
     index.bound = index.weights.reshape(len(terms), blocks, BLOCK).max(2)
