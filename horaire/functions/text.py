@@ -6,6 +6,9 @@ the expressions stay inside whole-stage code generation wherever they are used.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_SHAPE = r"^[0-9]{8}$"
 SERVICE_TIME = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
 
-# One CSV field: a double-quoted run with doubled inner quotes, or anything up to the next comma.
-CSV_FIELD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One CSV field after its comma: a double-quoted run with doubled inner quotes, or anything up to the next comma.
+CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 
 def col_of(c: Column | str) -> Column:
@@ -83,8 +86,11 @@ def ntz_seconds(ts: Column | str) -> Column:
 
 
 def csv_fields(c: Column | str) -> Column:
-    """Split one RFC 4180 line into its unquoted fields, as an array of strings."""
-    raw = F.regexp_extract_all(col_of(c), F.lit(CSV_FIELD), 1)
+    """Split one RFC 4180 line into its unquoted fields, as an array of strings.
+
+    The line gets a comma in front, so that every field, an empty first one too, follows one.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), col_of(c)), F.lit(CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -94,16 +100,28 @@ def csv_fields(c: Column | str) -> Column:
     )
 
 
-# Accented capitals and lower-case letters of Latin-1 and their plain forms, one to one.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿŸ"
-PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOOooooooUUUUuuuuYyyY"
+
+
+def _plain_letters() -> tuple[str, str]:
+    """Letters that Unicode composes of one letter and marks, then all marks; and the plain letters."""
+    accented, plain, marks = [], [], []
+    for char in map(chr, range(0x80, min(sys.maxunicode, 0xFFFF) + 1)):
+        if unicodedata.category(char) == "Mn":
+            marks.append(char)
+            continue
+        base, *rest = unicodedata.normalize("NFD", char)
+        if rest and all(unicodedata.category(r) == "Mn" for r in rest):
+            accented.append(char)
+            plain.append(base)
+    return "".join(accented + marks), "".join(plain)
+
+
+ACCENTED, PLAIN = _plain_letters()
 
 
 def fold_name(c: Column | str) -> Column:
-    """Upper-case a name and strip diacritics, expanding the Œ and Æ ligatures."""
-    up = F.upper(col_of(c))
-    up = F.replace(F.replace(up, F.lit("Œ"), F.lit("OE")), F.lit("Æ"), F.lit("AE"))
-    return F.translate(up, ACCENTED, PLAIN)
+    """Upper-case a name and remove its diacritics, composed or not."""
+    return F.translate(F.upper(col_of(c)), ACCENTED, PLAIN)
 
 
 def name_words(c: Column | str) -> Column:

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from horaire.functions.text import ntz_seconds
 from horaire.operators import polls
 
-MAX_GRID_STOPS = 10_000
-
 
 def first_vehicle_waits(actual: DataFrame) -> DataFrame:
     """First-vehicle predictions with an arrival and a wait at a known line and stop."""
@@ -46,8 +44,6 @@ def delay_grid(arrivals: DataFrame, stops: list[int]) -> DataFrame:
     never seen keeps an all-NULL column. One aggregate with a fixed column list:
     a single exchange on ``stamp`` (``pivot`` would add a second one).
     """
-    if len(stops) > MAX_GRID_STOPS:
-        raise ValueError(f"a grid of {len(stops)} stop columns is too wide")
     cells = [F.min(F.when(F.col("stop") == s, F.col("delay"))).cast("int").alias(str(s)) for s in stops]
     if not cells:
         return arrivals.select("stamp").distinct()

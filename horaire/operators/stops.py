@@ -137,10 +137,13 @@ def match_stops(op_stops: DataFrame, gtfs_stops: DataFrame, radius_m: float = 15
     pairs = probes.join(targets, ["_cy", "_cx"]).withColumn(
         "distance", geo.haversine_m(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon"), EARTH_RADIUS_M)
     ).where(F.col("distance") <= radius_m)
-    union_size = F.size(F.array_union("_w", "_tw"))
+    # A missing name has no words, and so nothing in common with any other.
+    none = F.array().cast("array<string>")
+    own, other = F.coalesce("_w", none), F.coalesce("_tw", none)
+    union_size = F.size(F.array_union(own, other))
     pairs = pairs.withColumn(
         "jaccard",
-        F.when(union_size > 0, F.size(F.array_intersect("_w", "_tw")) / union_size),
+        F.when(union_size > 0, F.size(F.array_intersect(own, other)) / union_size).otherwise(0.0),
     )
     rank = F.struct(
         F.col("jaccard").isNull().alias("k1"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from horaire.functions import geo
 from horaire.operators import graph, gtfs, schedule
-from horaire.sources.storage import output_path, read_table, spread_small_input, stage_parquet
+from horaire.sources.storage import output_path, read_table, spread_input, stage_parquet
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ SERVICE_WEEKS = (dt.date(2017, 11, 27), dt.date(2017, 12, 10))
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed lines, spread over all cores when they arrive in too few splits."""
-    return spread_small_input(read_table(spark, data_dir, "feed_files"))
+    return spread_input(read_table(spark, data_dir, "feed_files"))
 
 
 def table(spark: SparkSession, data_dir: str, stem: str) -> DataFrame:
@@ -41,24 +41,20 @@ def _layout_columns(stem: str) -> list[str]:
     return ["feed_id"] + [n for n, _ in gtfs.LAYOUTS[stem]]
 
 
-def publish_feed_table(df: DataFrame, stem: str, replace_feeds_only: bool = False, database: str | None = None) -> DataFrame:
+def publish_feed_table(df: DataFrame, stem: str, feed_id: str | None = None, database: str | None = None) -> DataFrame:
     """Publish gtfs_<stem> partitioned by feed_id.
 
-    With ``replace_feeds_only`` the feeds present in ``df`` replace their own
-    partitions and every other feed keeps its rows; otherwise the table is
-    overwritten whole. Returns the published table, feed_id first.
+    With ``feed_id`` the rows of that feed are replaced, by none if ``df`` has none,
+    and every other feed keeps its rows; otherwise the table is overwritten whole.
+    Returns the published table, feed_id first.
     """
     spark = df.sparkSession
     name = f"{database}.gtfs_{stem}" if database else f"gtfs_{stem}"
     ordered = df.select(*[n for n, _ in gtfs.LAYOUTS[stem]], "feed_id")
-    if replace_feeds_only and spark.catalog.tableExists(name):
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
-        try:
-            ordered.write.insertInto(name, overwrite=True)
-        finally:
-            spark.conf.set(key, before)
+    if feed_id is not None and spark.catalog.tableExists(name):
+        rows = ordered.where(F.col("feed_id") == feed_id).drop("feed_id")
+        quoted = feed_id.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (feed_id = '{quoted}') SELECT * FROM {{rows}}", rows=rows)
     else:
         ordered.write.mode("overwrite").partitionBy("feed_id").format("parquet").saveAsTable(name)
     return spark.table(name).select(*_layout_columns(stem))
@@ -89,12 +85,15 @@ def load_theoretical_timetable(
 
 
 def upsert_feeds(spark: SparkSession, files: DataFrame, database: str | None = None) -> None:
-    """Load the feeds in ``files``: each replaces its own rows in every gtfs_* table."""
+    """Load the feeds in ``files`` one after another: each replaces its own rows in every gtfs_* table."""
     split = gtfs.split_known_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for stem in gtfs.STEMS:
-            table = gtfs.typed(gtfs.conformed_from_split(split, stem), stem)
-            publish_feed_table(table, stem, replace_feeds_only=True, database=database)
+        feeds = [r.feed_id for r in files.select("feed_id").dropna().distinct().orderBy("feed_id").collect()]
+        for feed in feeds:
+            for stem in gtfs.STEMS:
+                own = split.where(F.col("feed_id") == feed)
+                table = gtfs.typed(gtfs.conformed_from_split(own, stem), stem)
+                publish_feed_table(table, stem, feed_id=feed, database=database)
     finally:
         split.unpersist()
 
@@ -122,6 +121,8 @@ def export_feed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
             .option("quote", '"')
             .option("escape", '"')
             .option("nullValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(f"{out_dir}/{stem}")
         )
     counts = gtfs.data_line_counts(files)

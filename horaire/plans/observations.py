@@ -18,7 +18,7 @@ from horaire.sources.storage import (
     publish_table,
     read_report,
     read_table,
-    spread_small_input,
+    spread_input,
     write_report,
 )
 
@@ -28,7 +28,7 @@ GRID_DIRECTION = "A"
 
 def poll_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw poll table, spread over all cores when it arrives in too few splits."""
-    return spread_small_input(read_table(spark, data_dir, "poll_lines"))
+    return spread_input(read_table(spark, data_dir, "poll_lines"))
 
 
 def timetable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,6 @@ def grid_stops(spark: SparkSession, data_dir: str, line: int = GRID_LINE, direct
         .where(F.col("bdgeo") > 0)
         .distinct()
         .orderBy("bdgeo")
-        .limit(reports.MAX_GRID_STOPS + 1)
     )
     return [r.bdgeo for r in ids.collect()]
 

@@ -19,17 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Use every core on inputs that arrive in fewer splits than the cluster has cores.
+def spread_input(df: DataFrame) -> DataFrame:
+    """Deal raw input over as many partitions as the session's ``horaire.input.partitions`` says.
 
-    A large input already scans in many more splits than cores and is left as
-    it is (no shuffle). A small one, such as a single-row-group file, would
-    otherwise be parsed by one task; one round-robin repartition spreads it.
+    Unset, the input stays as it was scanned, without a shuffle. Set it where files come in
+    so few splits, such as one row group, that most cores would have nothing to parse.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = df.sparkSession.conf.get("horaire.input.partitions", None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def read_poll_log(spark: SparkSession, path: str) -> DataFrame:
@@ -85,10 +82,10 @@ def publish_table(df: DataFrame, name: str, database: str | None = None) -> Data
 def write_report(df: DataFrame, path: str, order_by: list[str]) -> str:
     """One sorted, headed CSV part, overwriting ``path``.
 
-    The report is a final, small summary (one row per key of the grid), so it is
-    range-sorted in parallel and only the last step runs in one task.
+    The report is a final, small summary (one row per key of the grid); the one task
+    that writes it also sorts it.
     """
-    df.orderBy(*order_by).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).sortWithinPartitions(*order_by).write.mode("overwrite").option("header", True).csv(path)
     return path
 
 

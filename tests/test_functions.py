@@ -6,7 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from horaire.functions import geo
-from horaire.functions.text import clean_int, compact_date, csv_fields, service_time, strict_double, strict_int
+from horaire.functions.text import clean_int, compact_date, csv_fields, fold_name, service_time, strict_double, strict_int
 
 
 def _one_col(spark, values, kind="string"):
@@ -71,3 +71,15 @@ def test_filter_on_projected_column_keeps_plan_small(spark):
     out = geo.lambert_to_wgs84(df, "x", "y").where(F.col("lat").isNotNull())
     assert len(out._jdf.queryExecution().optimizedPlan().toString()) < 60_000
     assert out.count() == 1
+
+
+def test_csv_fields_keep_an_empty_first_field(spark):
+    lines = [",a,b", ",,b", '"",x', "", 'a,"b,""c""",']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(csv_fields("v")).collect()]
+    assert got == [["", "a", "b"], ["", "", "b"], ["", "x"], [""], ["a", 'b,"c"', ""]]
+
+
+def test_names_fold_beyond_latin_1_and_decomposed(spark):
+    df = spark.createDataFrame([("Škoda",), ("Škoda",), ("Łódź é",)], "v string")
+    assert [r[0] for r in df.select(fold_name("v")).collect()] == ["SKODA", "SKODA", "ŁODZ E"]

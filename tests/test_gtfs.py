@@ -63,15 +63,33 @@ def test_upsert_replaces_only_the_loaded_feed(spark):
     db = "upsert_test"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     v1 = _feed(spark, STOPS)
-    feeds.publish_feed_table(gtfs.gtfs_table(v1, "stops"), "stops", replace_feeds_only=True, database=db)
+    feeds.publish_feed_table(gtfs.gtfs_table(v1, "stops"), "stops", feed_id="F1", database=db)
     v2 = _feed(spark, [("F2", "stops.txt", 1, "stop_id,stop_lat,stop_lon"), ("F2", "stops.txt", 2, "T7,1.0,1.0")])
-    out = feeds.publish_feed_table(gtfs.gtfs_table(v2, "stops"), "stops", replace_feeds_only=True, database=db)
+    out = feeds.publish_feed_table(gtfs.gtfs_table(v2, "stops"), "stops", feed_id="F2", database=db)
     ids = sorted((r.feed_id, r.stop_id) for r in out.collect())
     assert ids == [("F1", "S1"), ("F1", "S1"), ("F1", "S2"), ("F2", "T7")]
-    again = feeds.publish_feed_table(gtfs.gtfs_table(v2, "stops"), "stops", replace_feeds_only=True, database=db)
+    again = feeds.publish_feed_table(gtfs.gtfs_table(v2, "stops"), "stops", feed_id="F2", database=db)
     assert sorted((r.feed_id, r.stop_id) for r in again.collect()) == ids
 
 
+def test_reloading_a_feed_removes_the_rows_of_a_file_that_is_gone(spark):
+    db = "reload_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    stops = [(f, "stops.txt", n, text) for f in ("F1", "F2") for n, text in ((1, "stop_id,stop_name"), (2, "S1, Quai "))]
+    transfers = [(f, "transfers.txt", n, text) for f in ("F1", "F2") for n, text in ((1, "from_stop_id,to_stop_id"), (2, "S1,S1"))]
+    feeds.upsert_feeds(spark, _feed(spark, stops + transfers), db)
+    assert spark.table(f"{db}.gtfs_transfers").count() == 2
+    feeds.upsert_feeds(spark, _feed(spark, [row for row in stops if row[0] == "F1"]), db)
+    assert [r.feed_id for r in spark.table(f"{db}.gtfs_transfers").collect()] == ["F2"]
+    assert sorted(r.feed_id for r in spark.table(f"{db}.gtfs_stops").collect()) == ["F1", "F2"]
+
+
+def test_typed_table_with_an_empty_first_column(spark):
+    rows = [("F1", "agency.txt", 1, "agency_id,agency_name,agency_url"), ("F1", "agency.txt", 2, ",Bus,http://bus.example")]
+    row = gtfs.gtfs_table(_feed(spark, rows), "agency").first()
+    assert not row.agency_id and (row.agency_name, row.agency_url) == ("Bus", "http://bus.example")
+
+
 def test_real_feed_tables_load(spark, sf_small):
     counts = {(r.feed_id, r.table_name): r.n_rows for r in feeds.load_theoretical_timetable(spark, sf_small).collect()}
     assert counts and all(n >= 0 for n in counts.values())
