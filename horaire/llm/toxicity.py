@@ -24,9 +24,9 @@ from horaire.llm.staging import stage
 from horaire.sources.storage import read_table
 
 #: Labelled documents of each label that serve as examples.
-EXAMPLES_PER_LABEL = 2_000
+EXAMPLES_PER_LABEL = 1_500
 #: Terms that vectors may have, and the examples that a term must occur in.
-TERMS, LEAST_EXAMPLES = 1_024, 3
+TERMS, LEAST_EXAMPLES = 4_096, 3
 NEIGHBOURS = 15
 #: Examples in one block of postings.
 BLOCK = 64
@@ -93,7 +93,7 @@ class ExampleIndex:
             if reach[b] <= 0 or len(near) == k and reach[b] < near[-1] - 1e-9:
                 break
             lo = b * BLOCK
-            cos = w @ self.weights[at, lo:lo + BLOCK]
+            cos = w @ self.weights[at, lo:lo + BLOCK].astype(np.float32)
             own = np.flatnonzero(cos > 0)
             own = own[own + lo != leave]
             found, near = np.concatenate([found, own + lo]), np.concatenate([near, cos[own]])
@@ -126,7 +126,7 @@ def rising(y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 
 def pick_terms(examples: DataFrame) -> list[str]:
-    """Terms that are more frequent in toxic examples, the strongest first (chi-squared above 15)."""
+    """Terms that are more frequent in toxic examples, the strongest first (chi-squared above 30)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter, has, toxic = TermCounts(None), Counter(), Counter()
@@ -145,7 +145,7 @@ def pick_terms(examples: DataFrame) -> list[str]:
     strength = n * F.pow(F.col("hit") * n - F.col("m") * pos, 2) / (F.col("m") * (n - F.col("m")) * pos * (n - pos))
     counted = examples.mapInPandas(count, "term string, m double, hit double").groupBy("term").agg(F.sum("m").alias("m"), F.sum("hit").alias("hit"))
     telling = counted.filter((F.col("m") >= LEAST_EXAMPLES) & (F.col("m") < n) & (F.col("hit") * n > F.col("m") * pos))
-    return [r["term"] for r in telling.withColumn("chi", strength).filter("chi > 15").orderBy(F.desc("chi"), "term").limit(TERMS).collect()]
+    return [r["term"] for r in telling.withColumn("chi", strength).filter("chi > 30").orderBy(F.desc("chi"), "term").limit(TERMS).collect()]
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> ExampleIndex:
@@ -178,12 +178,12 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
     idf = np.array([np.log((known.get(-1, 0) + 1) / (known.get(i, 0) + 1)) for i in range(len(terms))])
     blocks = max(1, -(-len(rows) // BLOCK))
     index = ExampleIndex(terms, idf, np.array([r["doc_id"] for r in rows], np.int64), toxic,
-                         np.zeros((len(terms), blocks * BLOCK), np.float32), np.zeros((len(terms), blocks), np.float32),
+                         np.zeros((len(terms), blocks * BLOCK), np.float16), np.zeros((len(terms), blocks), np.float32),
                          np.array([0.0, 1.0]), np.array([0.0, 1.0]), 0.0)
     vectors = [index.vector(Counter(dict(zip(r["terms"], r["counts"])))) for r in rows]
     for i, (at, w) in enumerate(vectors):
         index.weights[at, i] = w
-    index.bound = index.weights.reshape(len(terms), blocks, BLOCK).max(2)
+    index.bound = index.weights.reshape(len(terms), blocks, BLOCK).max(2).astype(np.float32)
 
     # Examples are drawn per label: weigh them back to the labels' own shares.
     drawn = Counter(toxic.tolist())
