@@ -5,9 +5,9 @@ file is its header. Each data line is split into CSV fields with a native
 regular expression, then every layout column is looked up by its header
 position, so column order, missing optional columns and extra columns are
 handled per file without reading any file on the driver. The only join pairs
-data lines with their file's header, a dimension of one row per feed file;
-adaptive execution broadcasts it once its measured size is known to be under
-the broadcast threshold, and shuffles both sides otherwise.
+data lines with their file's header. Headers are measured first: as long as they
+are small they go to every task and the lines are not shuffled; beyond that, both
+sides are shuffled, with the lines of one file dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -91,6 +91,12 @@ LAYOUTS: dict[str, list[tuple[str, str]]] = {
 STEMS = tuple(LAYOUTS)
 KNOWN_FILES = tuple(f"{s}.txt" for s in STEMS)
 
+#: Bytes of header lines up to which they are broadcast.
+HEADER_BROADCAST_BYTES = 16 * 1024 * 1024
+#: Shares that the lines of one file are dealt into where headers are too large for that.
+FILE_SHARES = 256
+
+
 def file_name(stem: str) -> str:
     return f"{stem}.txt"
 
@@ -123,16 +129,22 @@ def warn_unknown_files(feed_files: DataFrame) -> list[tuple[str, str]]:
     return [(r.feed_id, r.file_name) for r in unknown]
 
 
-def _with_header(lines: DataFrame) -> DataFrame:
+def _with_header(lines: DataFrame, broadcast_bytes: int = HEADER_BROADCAST_BYTES) -> DataFrame:
     """Data lines (line_no > 1) with their fields and their file's header names."""
-    headers = lines.where(F.col("line_no") == 1).select(
+    first = lines.where(F.col("line_no") == 1)
+    headers = first.select(
         "feed_id", "file_name",
         csv_fields(F.regexp_replace("text", "^\ufeff", "")).alias("_header"),
     )
     data = lines.where(F.col("line_no") > 1).select(
         "feed_id", "file_name", "line_no", csv_fields("text").alias("_fields")
     )
-    return data.join(headers, ["feed_id", "file_name"], "left")
+    size = first.agg(F.sum(F.octet_length(F.concat_ws(",", "feed_id", "file_name", "text")))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return data.join(F.broadcast(headers), ["feed_id", "file_name"], "left")
+    dealt = data.withColumn("_share", F.pmod("line_no", F.lit(FILE_SHARES)).cast("int"))
+    copies = headers.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(FILE_SHARES - 1))))
+    return dealt.join(copies, ["feed_id", "file_name", "_share"], "left").drop("_share")
 
 
 def _field(name: str) -> Column:

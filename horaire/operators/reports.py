@@ -214,14 +214,12 @@ def approx_busiest_stops(actual: DataFrame, share: float = 0.01) -> DataFrame:
     """Line and stop pairs holding at least ``share`` of stop-level observations.
 
     Counts per pair are exact and partially aggregated before the shuffle. The
-    grand total is then summed over that aggregate, whose size is bounded by the
-    number of stops in the network (not by the number of observations), so the
-    one-partition total stays small at any data volume.
+    grand total is a scalar subquery, summed in every partition of these counts first.
     """
     counts = (
         actual.where(F.col("line").isNotNull() & F.col("stop").isNotNull())
         .groupBy("line", "stop")
         .agg(F.count(F.lit(1)).alias("est_n"))
     )
-    with_total = counts.withColumn("_total", F.sum("est_n").over(Window.partitionBy()))
-    return with_total.where(F.col("est_n") >= F.lit(share) * F.col("_total")).select("line", "stop", "est_n")
+    total = counts.agg(F.sum("est_n")).scalar()
+    return counts.where(F.col("est_n") >= F.lit(share) * total).select("line", "stop", "est_n")

@@ -17,7 +17,9 @@ POLL_DAY = dt.date(2017, 11, 30)
 def mapped_schedule(spark: SparkSession, data_dir: str, start: dt.date = POLL_DAY, end: dt.date = POLL_DAY) -> DataFrame:
     """Dated planned calls of every trip, labelled with line, direction and operator stop id."""
     files = feed_files(spark, data_dir)
-    t = {stem: gtfs.gtfs_table(files, stem) for stem in ("calendar", "calendar_dates", "trips", "stop_times", "routes")}
+    split = gtfs.split_known_files(files)
+    stems = ("calendar", "calendar_dates", "trips", "stop_times", "routes")
+    t = {stem: gtfs.typed(gtfs.conformed_from_split(split, stem), stem) for stem in stems}
     return schedule.mapped_schedule(
         t["calendar"], t["calendar_dates"], t["trips"], t["stop_times"], t["routes"],
         read_table(spark, data_dir, "stop_crosswalk"), start, end,

@@ -33,6 +33,20 @@ def test_conform_by_header_name(spark):
     assert rows[("F2", "T1")].zone_id == "Z9" and rows[("F2", "T1")].stop_name is None
 
 
+def test_headers_too_large_to_broadcast_give_the_same_fields(spark):
+    lines = _feed(spark, STOPS + [("F3", "stops.txt", 2, "no,header")])
+    sent, dealt = gtfs._with_header(lines), gtfs._with_header(lines, broadcast_bytes=0)
+    assert sent.columns == dealt.columns
+    assert sorted(map(str, sent.collect())) == sorted(map(str, dealt.collect()))
+    assert sent.count() == 5
+
+
+def test_small_headers_spare_the_lines_a_shuffle(spark):
+    table = gtfs.gtfs_table(_feed(spark, STOPS), "stops")
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_type_errors_count_bad_values(spark):
     bad = {(r.feed_id, r.column_name): r.n_invalid for r in gtfs.type_errors(_feed(spark, STOPS)).collect()}
     assert bad == {("F1", "location_type"): 1, ("F1", "stop_lat"): 1}

@@ -102,3 +102,9 @@ def test_line_prefilter_keeps_every_row_of_the_line(spark, sf_small, odd_dir):
         [(1, None, dt.datetime(2017, 11, 30, 8, 1), "2017-11-30;08:00;0138_7;null null A 201711300804 4 mn |")],
         "poll_id bigint, route_code string, received_at timestamp_ntz, text string")
     assert ops.lines_possibly_for(zero_padded, 138).count() == 1
+
+
+def test_busiest_stops_hold_their_share_of_all_observations(spark):
+    rows = [(138, 1)] * 150 + [(138, 2)] * 49 + [(54, 1)] + [(None, 1)] * 900
+    busiest = reports.approx_busiest_stops(spark.createDataFrame(rows, "line int, stop int"))
+    assert sorted(map(tuple, busiest.collect())) == [(138, 1, 150), (138, 2, 49)]
