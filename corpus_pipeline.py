@@ -30,7 +30,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def distinct_groups(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
     groups = jaccard.near_duplicates(docs)
-    gone = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    # Written first: Spark then knows the size of these ids, and shuffles whole texts only if they are many.
+    gone = stage(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-copies")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
