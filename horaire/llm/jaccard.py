@@ -11,6 +11,11 @@ Then each family is joined by documents as pivots. A pivot settles all documents
 radius. By the triangle inequality only documents near the border between two pivots' regions can
 still have links across it, and only these are compared, until the regions have grown
 together or no pair is left.
+
+A family too large for one task is divided the same way on the cluster. Some of its documents
+are pivots, and what lies within the radius of one is settled. Documents near a border are
+compared with the region across it, and documents far from all pivots with each other, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horaire.llm.grams import answers_of, ask_corpus, gram_hashes, look_up, rows_at, texts_of, with_chunk, word_hashes
@@ -29,6 +34,8 @@ from horaire.sources.storage import read_table
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in percent.
 LEAST_PERCENT = 75
+#: Shingles that one task compares with each other, and pivots of a family that has more.
+TASK_SHINGLES, PIVOTS = 2_000_000, 16
 #: Counting needs no more than these bits of a hash; a clash only makes a region larger.
 _COUNTED = np.uint64(0xFFFFFFFFFFFF0000)
 
@@ -104,13 +111,84 @@ def join_family(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([find(i) for i in range(len(sets))])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def link_group(table: pa.Table) -> pa.Table:
+    """Members of a group of ``doc_id, text``, each with the smallest one that links inside the group lead to."""
+    table = table.sort_by("doc_id")
+    ids = table["doc_id"].to_numpy()
+    return pa.table({"member": ids, "component": ids[join_family(shingle_sets(texts_of(table)))]})
+
+
+def settle(table: pa.Table, pivots: pa.Table) -> pa.Table:
+    """For each document the pivots within the radius (``inside``) and those up to twice as far (``border``)."""
+    sets = shingle_sets(texts_of(table))
+    sizes = np.array([len(s) for s in sets])
+    items, starts = np.concatenate(sets), np.append(0, np.cumsum(sizes))[:-1]
+    ids = pivots["doc_id"].to_numpy()
+    inside, border = np.zeros((len(sets), len(ids)), bool), np.zeros((len(sets), len(ids)), bool)
+    for p, own in enumerate(shingle_sets(texts_of(pivots))):
+        common = np.add.reduceat(np.isin(items, own), starts, dtype=np.int64)
+        inside[:, p] = linked(common, len(own), sizes)
+        distance = 1 - common / (len(own) + sizes - common)
+        border[:, p] = ~inside[:, p] & (distance <= 2 * (1 - LEAST_PERCENT / 100) + 1e-9)
+    return pa.table({
+        "family": table["family"], "doc_id": table["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
+        "inside": rows_at([ids[row] for row in inside]), "border": rows_at([ids[row] for row in border]),
+    })
+
+
+def join_large_families(texts: DataFrame, task_shingles: int) -> DataFrame:
+    """``member, component`` for ``texts(doc_id, text, family, members, slices)``, no task holding a whole family."""
+    dealt = stage(texts.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices"))), "large-families")
+    pivots = dealt.filter((F.col("doc_id") == F.col("family")) | (F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("members")) < PIVOTS))
+    told = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    around = stage(dealt.groupBy("family", "slice").cogroup(told.groupBy("family", "slice")).applyInArrow(
+        settle, "family long, doc_id long, n_shingles long, inside array<long>, border array<long>"
+    ).dropDuplicates(["doc_id"]).withColumn("home", F.get("inside", F.lit(0))), "around-pivots")
+
+    # Pivots with a common document inside are one component: nothing between their regions is left to find.
+    ties = around.select("family", F.col("home").alias("src"), F.explode("inside").alias("dst")).distinct()
+    regions = stage(connected_components(ties.select("family", F.col("dst").alias("node")), ties, "family").select(
+        F.col("node").alias("pivot"), F.col("component").alias("region")), "regions")
+    homes = regions.select(F.col("pivot").alias("home"), F.col("region").alias("own_region"))
+    across = stage(around.select("doc_id", "n_shingles", "home", F.explode("border").alias("pivot")).join(regions, "pivot").join(
+        homes, "home", "left").filter(~F.col("region").eqNullSafe(F.col("own_region"))).select("pivot", "doc_id", "n_shingles"), "across")
+
+    def side(rows: DataFrame, far: bool, unit: str, left: bool) -> DataFrame:
+        return rows.select(F.lit(far).alias("far"), F.col(unit).alias("unit"), F.lit(left).alias("left"), "doc_id", "n_shingles")
+
+    far = around.filter("home is null")
+    sides = side(across, False, "pivot", False).union(
+        side(around.join(across.select(F.col("pivot").alias("home")).distinct(), "home", "left_semi"), False, "home", True)).union(
+        side(far, True, "family", True)).union(side(far, True, "family", False))
+
+    def slices(left: bool) -> Column:
+        return F.greatest(F.lit(1).cast("long"), F.ceil(F.sum(F.when(F.col("left") == left, F.col("n_shingles"))) / task_shingles))
+
+    cuts = sides.groupBy("far", "unit").agg(slices(True).alias("rows"), slices(False).alias("columns"))
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("left"), F.col("rows")).otherwise(F.col("columns")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("left"), F.col("columns")).otherwise(F.col("rows")) - 1))
+    blocks = sides.join(cuts, ["far", "unit"]).withColumn("own", own).withColumn("other", other).select(
+        "far", "unit", "doc_id", F.when(F.col("left"), F.col("own")).otherwise(F.col("other")).alias("row"),
+        F.when(F.col("left"), F.col("other")).otherwise(F.col("own")).alias("column"))
+    # Far documents are on both sides, so half of their blocks say it all.
+    blocks = blocks.filter("not far or row <= column").distinct()
+    found = blocks.join(dealt.select("doc_id", "text"), "doc_id").groupBy("far", "unit", "row", "column").applyInArrow(
+        link_group, "member long, component long")
+
+    links = stage(found.union(around.select("doc_id", F.explode("inside"))).select(
+        F.lit(0).alias("scope"), F.col("member").alias("src"), F.col("component").alias("dst")).distinct(), "large-links")
+    nodes = around.select(F.lit(0).alias("scope"), F.col("doc_id").alias("node"))
+    return connected_components(nodes, links, "scope").select(F.col("node").alias("member"), "component")
+
+
+def near_duplicates(docs: DataFrame, task_shingles: int = TASK_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs(doc_id, text)``.
 
     Documents link when their shingle sets have a Jaccard similarity of at least
     ``LEAST_PERCENT``; ``component_id`` is the smallest doc_id that links lead to. Documents without
     words link with nothing. Rows that repeat a doc_id are one document, and a null doc_id has
-    no component. Other columns are ignored.
+    no component. Other columns are ignored. Families with more than ``task_shingles`` shingles are
+    divided over several tasks.
     """
     chunked, chunks = with_chunk(docs)
 
@@ -140,21 +218,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Equal sets are one member, so that copies cost nothing from here on.
     classes = stage(facts.filter("doc_id is not null and content is not null").groupBy("content").agg(
-        F.min("doc_id").alias("member"), F.first("regions").alias("regions")), "classes")
+        F.min("doc_id").alias("member"), F.first("regions").alias("regions"), F.first("n_shingles").alias("n_shingles")), "classes")
     regions = classes.select("member", F.explode("regions").alias("region"))
     hubs = regions.groupBy("region").agg(F.min("member").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     edges = stage(regions.join(hubs, "region").filter("member != hub").select(
         F.lit(0).alias("scope"), F.col("member").alias("src"), F.col("hub").alias("dst")).distinct(), "edges")
     nodes = edges.select("scope", F.col("src").alias("node")).union(edges.select("scope", F.col("dst").alias("node"))).distinct()
     families = stage(connected_components(nodes, edges, "scope").select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "families")
-
-    def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        ids = table["doc_id"].to_numpy()
-        return pa.table({"member": ids, "component": ids[join_family(shingle_sets(texts_of(table)))]})
-
-    links = stage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(families, "doc_id").groupBy("family").applyInArrow(
-        link, "member long, component long").distinct(), "links")
+    sizes = families.join(classes.select(F.col("member").alias("doc_id"), "n_shingles"), "doc_id").groupBy("family").agg(
+        F.count("*").alias("members"), F.ceil(F.sum("n_shingles") / task_shingles).alias("slices"))
+    large = stage(sizes.filter("slices > 1"), "large")
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    small = families.join(large, "family", "left_anti")
+    links = stage(texts.join(small, "doc_id").groupBy("family").applyInArrow(link_group, "member long, component long").distinct(), "links")
+    if not large.isEmpty():
+        links = links.union(join_large_families(texts.join(families.join(large, "family"), "doc_id"), task_shingles))
     named = stage(classes.select("content", "member").join(links, "member", "left").select(
         "content", F.coalesce("component", "member").alias("component")), "named")
     return facts.join(named, "content", "left").select("doc_id", "n_shingles", F.coalesce(

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from horaire.llm import exact_dedup, jaccard, repeats
 from horaire.llm.staging import new_folder
 
@@ -41,7 +43,8 @@ def test_one_of_repeated_rows_survives(spark, docs):
     assert sorted(left.collect(), key=str) == [(2, "a", "x"), (None, "z", "x")]
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+@pytest.mark.parametrize("task_shingles", [jaccard.TASK_SHINGLES, 700])
+def test_near_duplicates_equal_all_pairs(docs, task_shingles):
     texts = _texts()
     sets = []
     for text in texts:
@@ -54,7 +57,7 @@ def test_near_duplicates_equal_all_pairs(docs):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs(list(enumerate(texts)))).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs(list(enumerate(texts))), task_shingles).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
     assert len(set(root)) < len(root) - 10
 
