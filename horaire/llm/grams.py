@@ -32,15 +32,19 @@ class WordHashes(dict):
         return value
 
 
+#: Shared by all chunks that a Python worker handles.
+_KNOWN = WordHashes()
+
+
 def word_hashes(texts: Iterable[bytes | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, text after text, and the offset at which each text starts (one more at the end).
 
     Words are separated by ASCII white space; ``lower`` maps A-Z to a-z. Null has no words.
     """
-    known, parts, ends = WordHashes(), [], [0]
+    parts, ends = [], [0]
     for text in texts:
         words = (text.lower() if lower else text).split() if text else []
-        parts.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+        parts.append(np.fromiter(map(_KNOWN.__getitem__, words), np.uint64, len(words)))
         ends.append(ends[-1] + len(words))
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64), np.array(ends)
 
@@ -48,10 +52,13 @@ def word_hashes(texts: Iterable[bytes | None], lower: bool = False) -> tuple[np.
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A hash for every ``n`` words in a row; the order of the words counts."""
     size = max(0, len(words) - n + 1)
-    out = np.zeros(size, np.uint64)
+    out, high = np.zeros(size, np.uint64), np.empty(size, np.uint64)
     for i in range(n):
-        out = (out ^ words[i:i + size]) * _MIX
-        out ^= out >> np.uint64(29)
+        # In place: fresh memory for every step costs more than the arithmetic.
+        out ^= words[i:i + size]
+        out *= _MIX
+        np.right_shift(out, np.uint64(29), out=high)
+        out ^= high
     return out
 
 
