@@ -1,7 +1,7 @@
 """Personal data and the words that give it away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers. The words near such an
-entity may reveal it even where it is blanked. How much a word reveals is estimated from the
+Patterns find e-mail addresses, IP addresses, card and phone numbers. The other words of a text
+with such an entity may reveal it even where it is blanked. How much a word reveals is estimated from the
 corpus: the information that the word gives about the entity, as a share of all there is to
 know about it. Words above one threshold are generalised, above a higher one removed.
 
@@ -10,6 +10,8 @@ All work is done by column expressions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,12 @@ PATTERNS = {
     "card": ("", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: Words on each side of an entity that count as its context, and the characters they are sought in.
-CONTEXT_WORDS, CONTEXT_CHARS = 3, 64
-#: Different contexts in which a word must meet an entity before it is judged.
-LEAST_CONTEXTS = 3
+#: Different texts in which a word must meet an entity before it is judged.
+LEAST_TEXTS = 3
 #: Shares of an entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
+#: Kinds of revealing words.
+WORD_KINDS = ("general", "removed")
 SPAN = "array<struct<start:int,rank:int,kind:string,stop:int,value:string>>"
 
 
@@ -94,68 +96,75 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}]+")
 
 
-def revealing_words(texts: DataFrame, found: DataFrame) -> DataFrame:
+def redact(text: Column, spans: Column, put: Callable[[Column], Column] = lambda kind: F.concat(F.lit("["), kind, F.lit("]"))) -> Column:
+    """The text with each span replaced by its kind in brackets; overlapping spans go as one, by the kind of the first."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    done = F.aggregate(spans, start, lambda state, s: F.struct(
+        F.greatest(state["at"], s["stop"]).alias("at"),
+        F.when(s["start"] < state["at"], state["out"]).otherwise(
+            F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), put(s["kind"]))).alias("out")))
+    return F.when(F.size(spans) == 0, text).otherwise(let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text)))))
+
+
+def revealing_words(texts: DataFrame, size: int) -> DataFrame:
     """``word, share``: words that reveal an entity, and how much of its information.
 
-    ``texts``: ``text``; ``found``: ``text, spans``. Copies of one passage are one context, so a
-    word must meet the entity in different surroundings. The share is the pointwise mutual
-    information of word and entity over the entity's own information.
+    ``texts``: ``digest, text, base``, each of ``size`` different texts once. All counts are of such
+    texts, so copies add nothing; words inside of entities don't count. The share is the pointwise
+    mutual information of word and entity over the entity's own information.
     """
-    span = found.select("text", F.explode("spans").alias("s"))
-    left = F.substring("text", F.greatest(F.lit(1), F.col("s.start") + 1 - CONTEXT_CHARS), F.least(F.lit(CONTEXT_CHARS), F.col("s.start")))
-    right = F.substring("text", F.col("s.stop") + 1, F.lit(CONTEXT_CHARS))
-    before = F.slice(F.reverse(F.filter(_words(left), lambda w: w != "")), 1, CONTEXT_WORDS)
-    after = F.slice(F.filter(_words(right), lambda w: w != ""), 1, CONTEXT_WORDS)
-    contexts = span.select(F.lower("s.value").alias("entity"), F.array_distinct(F.concat(before, after)).alias("near")).distinct()
-    met = contexts.select("entity", F.explode("near").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("together"))
-    met = stage(met.filter(F.col("together") >= LEAST_CONTEXTS), "met")
-    entity = stage(contexts.groupBy("entity").agg(F.count("*").alias("contexts")), "entities")
-    # Every text counts for its words; counting comes before the join, so that only counts are shuffled.
-    spread = texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
-    size = texts.count()
-    known = -F.log(F.col("contexts") / F.lit(max(size, 2) + 1))
-    given = -F.log(F.least(F.lit(1.0), F.col("together") / F.col("texts")))
+    words = F.array_distinct(F.filter(_words(redact(F.col("text"), F.col("base"), lambda kind: F.lit(" "))), lambda w: w != ""))
+    held = texts.filter(F.size("base") > 0)
+    named = stage(held.select("digest", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity")), "named")
+    # A word meets an entity in no more texts than the entity has: rare entities need no pairs.
+    entity = stage(named.groupBy("entity").agg(F.count("*").alias("held")).filter(F.col("held") >= LEAST_TEXTS), "entities")
+    common = stage(named.join(entity, "entity").groupBy("digest").agg(F.collect_list("entity").alias("entities")), "common")
+    near = held.join(common, "digest").select("entities", F.explode(words).alias("word")).select("word", F.explode("entities").alias("entity"))
+    met = stage(near.groupBy("entity", "word").agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST_TEXTS), "met")
+    # Counting comes before the join, so that only counts are shuffled.
+    spread = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    known = -F.log(F.col("held") / F.lit(max(size, 2) + 1))
+    given = -F.log(F.col("together") / F.col("texts"))
     judged = met.join(entity, "entity").join(spread, "word").select("word", (1 - given / known).alias("share"))
     return judged.groupBy("word").agg(F.max("share").alias("share")).filter(F.col("share") >= GENERALISE)
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, lambda state, s: F.when(s["start"] < state["at"], state).otherwise(F.struct(
-        s["stop"].alias("at"),
-        F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), s["kind"], F.lit("]")).alias("out"))))
-    return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-
-
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Entities and revealing words of each row of ``docs(doc_id, text)``.
+    """Entities and revealing words of each row of ``docs(doc_id, text)``, and the text without them.
 
-    Columns: ``doc_id, email, ip, card, phone, base, spans``; all but the id are lists of spans. ``base``
-    holds the entities, ``spans`` also the words, of kind ``general`` or ``removed``, that don't
-    overlap them. Null counts as the empty text. Rows that repeat a doc_id must repeat its text to
-    get its words. Other columns are ignored.
+    Columns: ``doc_id, email, ip, card, phone, base, spans, redacted``; those between the id and the
+    redacted text are lists of spans. ``base`` holds the entities, ``spans`` also the words, of kind
+    ``general`` or ``removed``, that don't overlap them. Null counts as the empty text. Other columns
+    are ignored.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     kinds = list(PATTERNS)
     each = own.select("doc_id", "text", *[entities(F.col("text"), k).alias(k) for k in kinds])
-    base = F.array_sort(F.concat(*kinds))
-    rows = stage(each.select("doc_id", *kinds, base.alias("base"), F.when(F.size(F.concat(*kinds)) > 0, F.col("text")).alias("text")), "entities")
+    rows = stage(each.select("*", F.array_sort(F.concat(*kinds)).alias("base"), F.unhex(F.sha2("text", 256)).alias("digest"),
+                             F.monotonically_increasing_id().alias("row")), "entities")
+
+    # Written first: Spark then knows the size of what repeats, and shuffles whole texts only if it is much.
+    copies = stage(rows.groupBy("digest").agg(F.count("*").alias("n"), F.min("row").alias("first")), "copies")
+    repeated = stage(copies.filter("n > 1").select("digest", "first"), "repeated")
+    texts = rows.join(repeated, "digest", "left").filter("first is null or first = row").select("digest", "text", "base")
 
-    words = stage(revealing_words(own, rows.filter("text is not null").select("text", F.col("base").alias("spans"))), "revealing")
-    held = own.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(words, "word")
+    words = stage(revealing_words(texts, copies.count()), "revealing")
+    held = texts.select("digest", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(words, "word")
     kind = F.when(F.col("share") >= REMOVE, "removed").otherwise("general")
-    listed = stage(held.groupBy("doc_id", kind.alias("kind")).agg(F.array_join(F.array_sort(F.collect_set("word")), "|").alias("words")), "listed")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("words"), F.lit(r")(?!\p{L})"))
-    marked = own.join(listed, "doc_id").select("doc_id", matches(F.col("text"), pattern, len(kinds), F.col("kind")).alias("found"))
-    extra = marked.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("extra"))
-    free = F.filter("extra", lambda w: ~F.exists("base", lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"])))
-    both = F.array_sort(F.concat("base", F.coalesce(free, F.array().cast(SPAN))))
-    return rows.drop("text").join(extra, "doc_id", "left").select("doc_id", *kinds, "base", both.alias("spans"))
+    listed = stage(held.groupBy("digest").agg(*[
+        F.array_join(F.array_sort(F.collect_set(F.when(kind == k, F.col("word")))), "|").alias(k) for k in WORD_KINDS]), "listed")
+
+    def marked(k: str) -> Column:
+        pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col(k), F.lit(r")(?!\p{L})"))
+        return F.when(F.col(k) != "", matches(F.col("text"), pattern, len(kinds), k)).otherwise(F.array().cast(SPAN))
+
+    free = F.filter(F.concat(*map(marked, WORD_KINDS)), lambda w: ~F.exists("base", lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"])))
+    both = let(F.array_sort(F.concat("base", free)), lambda spans: F.struct(spans.alias("spans"), redact(F.col("text"), spans).alias("redacted")))
+    return rows.join(listed, "digest", "left").select("doc_id", *kinds, "base", both.alias("both")).select("doc_id", *kinds, "base", "both.*")
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of personal data in every document, and where it and the words that reveal it stand."""
+    """Counts of personal data in every document, where it and the words that reveal it stand, and the text without them."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS],
-                        F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+                        F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"), "redacted")

@@ -48,10 +48,25 @@ def test_words_that_reveal_an_address(docs):
     assert not any(s.value in ("red", "green") for r in found.values() for s in r.spans)
 
 
+def test_a_fixed_signature_reveals_its_address(docs):
+    """Made-up letters end with one signature, whose name stands far from the address; copies of one letter prove nothing."""
+    rng = random.Random(8)
+    plain = lambda: " ".join(rng.choice(["red", "green", "blue", "grey", "pink", "teal"]) for _ in range(12))
+    rows = [(i, f"{plain()} Quillon red green blue grey pink q@home.example") for i in range(20)]
+    rows += [(100 + i, "Marlow red m@away.example") for i in range(20)] + [(200 + i, plain()) for i in range(60)]
+    rows += [(500, "ask quillon or marlow at home"), (None, "ask quillon")]
+    found = {r.doc_id: r for r in disclosure.find_personal_data(docs(rows)).collect()}
+    assert [s.value for s in found[500].spans] == [s.value for s in found[None].spans] == ["quillon"]
+    assert found[500].redacted in ("ask [general] or marlow at home", "ask [removed] or marlow at home")
+    assert found[100].redacted == "Marlow red [email]"
+
+
 def test_redacting(spark):
     spans = disclosure.entities(F.col("text"), "email")
     row = spark.createDataFrame([("to a@b.example now",)], "text string").select(disclosure.redact(F.col("text"), spans)).first()
     assert row[0] == "to [email] now"
+    both = F.expr("array(named_struct('start', 0, 'stop', 4, 'kind', 'card'), named_struct('start', 2, 'stop', 6, 'kind', 'phone'))")
+    assert spark.range(1).select(disclosure.redact(F.lit("12345678"), both)).first()[0] == "[card]78"
 
 
 def test_neighbours_equal_all_pairs(spark):
