@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples, with these as evidence.
 
-Texts are TF-IDF vectors over the terms that tell the labels of the examples apart: whole
-words and word beginnings. The exact nearest examples by cosine come from an inverted index
+Texts are TF-IDF vectors over all terms of the examples: whole words and word beginnings. The
+better a term tells the labels apart, the more it weighs; none is left out for that. The exact nearest examples by cosine come from an inverted index
 whose postings lie in blocks. The largest weight of a term in a block bounds what any
 example there can reach, so most blocks are never opened. Neighbours vote by similarity, and
 the votes that the examples get from each other turn into calibrated scores.
@@ -25,8 +25,8 @@ from horaire.sources.storage import read_table
 
 #: Labelled documents of each label that serve as examples.
 EXAMPLES_PER_LABEL = 1_500
-#: Terms that vectors may have, and the examples that a term must occur in.
-TERMS, LEAST_EXAMPLES = 4_096, 3
+#: Examples that a term must occur in.
+LEAST_EXAMPLES = 3
 NEIGHBOURS = 15
 #: Examples in one block of postings.
 BLOCK = 64
@@ -64,41 +64,70 @@ class TermCounts:
         return out
 
 
+def spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``start`` up to its ``stop``, and which of the ranges each is from."""
+    size = stop - start
+    of = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(of)) + (start - np.cumsum(size) + size)[of], of
+
+
+class Postings:
+    """Weights of terms in examples, by term. Those of one term in one block of examples are a cell with a largest weight."""
+
+    def __init__(self, term: np.ndarray, example: np.ndarray, weight: np.ndarray, terms: int, examples: int):
+        order = np.lexsort((example, term))
+        term, self.example, self.weight = term[order], example[order].astype(np.int32), weight[order].astype(np.float32)
+        self.blocks = max(1, -(-examples // BLOCK))
+        cell, first = np.unique(term.astype(np.int64) * self.blocks + self.example // BLOCK, return_index=True)
+        self.cells = np.searchsorted(cell, np.arange(terms + 1) * self.blocks)
+        self.block = (cell % self.blocks).astype(np.int32)
+        self.most = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0, np.float32)
+        self.first = np.append(first, len(term))
+
+
 @dataclass
 class ExampleIndex:
-    """Examples as unit vectors in blocks; ``bound[term, block]`` is a term's largest weight there."""
+    """Examples as unit vectors, and how their votes turn into chances; ``weight`` is that of each term."""
 
     terms: dict[str, int]
-    idf: np.ndarray
+    weight: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    weights: np.ndarray
-    bound: np.ndarray
+    postings: Postings
     votes: np.ndarray
     chance: np.ndarray
     base: float
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights of length 1; a logarithm damps repeated terms."""
-        at = np.array(sorted(counts), dtype=np.int64)
-        w = np.array([1 + np.log(counts[t]) for t in at.tolist()]) * self.idf[at] if len(at) else np.zeros(0)
+        at, n = np.fromiter(counts.keys(), np.int64, len(counts)), np.fromiter(counts.values(), float, len(counts))
+        order = np.argsort(at)
+        at, w = at[order], (1 + np.log(n[order])) * self.weight[at[order]]
         return at, w / (np.sqrt(w @ w) or 1.0)
 
     def nearest(self, at: np.ndarray, w: np.ndarray, k: int, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The exact ``k`` nearest examples with a cosine above 0, ties to the first; ``leave`` is left out."""
-        reach = w @ self.bound[at]
+        p = self.postings
+        cell, of = spans(p.cells[at], p.cells[at + 1])
+        block, w = p.block[cell], w[of]
+        reach = np.bincount(block, w * p.most[cell], p.blocks)
         order = np.argsort(-reach, kind="stable")
         found, near = np.zeros(0, np.int64), np.zeros(0)
-        for b in order:
-            if reach[b] <= 0 or len(near) == k and reach[b] < near[-1] - 1e-9:
-                break
-            lo = b * BLOCK
-            cos = w @ self.weights[at, lo:lo + BLOCK].astype(np.float32)
-            own = np.flatnonzero(cos > 0)
-            own = own[own + lo != leave]
-            found, near = np.concatenate([found, own + lo]), np.concatenate([near, cos[own]])
+        done, step = 0, 4
+        while done < p.blocks and reach[order[done]] > 0 and (len(near) < k or reach[order[done]] >= near[-1] - 1e-6):
+            opened = np.zeros(p.blocks, bool)
+            opened[order[done:done + step]] = True
+            own = np.flatnonzero(opened[block])
+            posting, of = spans(p.first[cell[own]], p.first[cell[own] + 1])
+            cos = np.bincount(p.example[posting], w[own][of] * p.weight[posting])
+            hit = np.flatnonzero(cos > 0)
+            hit = hit[hit != leave]
+            if len(near) == k:
+                hit = hit[cos[hit] >= near[-1] - 1e-6]
+            found, near = np.concatenate([found, hit]), np.concatenate([near, cos[hit]])
             best = np.lexsort((found, -near.round(9)))[:k]
             found, near = found[best], near[best]
+            done, step = done + step, 2 * step
         return found, near
 
     def vote(self, at: np.ndarray, w: np.ndarray, leave: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
@@ -125,8 +154,11 @@ def rising(y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return np.repeat([p[0] for p in pools], [int(p[2]) for p in pools])
 
 
-def pick_terms(examples: DataFrame) -> list[str]:
-    """Terms that are more frequent in toxic examples, the strongest first (chi-squared above 30)."""
+def pick_terms(examples: DataFrame) -> dict[str, float]:
+    """The terms of the examples, and how well each tells their labels apart.
+
+    That is the correlation of term and label, with chi-squared raised by 1, what chance alone gives.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter, has, toxic = TermCounts(None), Counter(), Counter()
@@ -141,11 +173,11 @@ def pick_terms(examples: DataFrame) -> list[str]:
     size = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("pos")).first()
     n, pos = size["n"], size["pos"]
     if not 0 < pos < n:
-        return []
+        return {}
     strength = n * F.pow(F.col("hit") * n - F.col("m") * pos, 2) / (F.col("m") * (n - F.col("m")) * pos * (n - pos))
     counted = examples.mapInPandas(count, "term string, m double, hit double").groupBy("term").agg(F.sum("m").alias("m"), F.sum("hit").alias("hit"))
-    telling = counted.filter((F.col("m") >= LEAST_EXAMPLES) & (F.col("m") < n) & (F.col("hit") * n > F.col("m") * pos))
-    return [r["term"] for r in telling.withColumn("chi", strength).filter("chi > 30").orderBy(F.desc("chi"), "term").limit(TERMS).collect()]
+    kept = counted.filter((F.col("m") >= LEAST_EXAMPLES) & (F.col("m") < n)).select("term", F.sqrt((strength + 1) / n).alias("tells"))
+    return {r["term"]: r["tells"] for r in kept.orderBy("term").collect()}
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> ExampleIndex:
@@ -154,15 +186,17 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
     own = docs.select("doc_id", "text")
 
     examples = stage(own.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"]), "examples")
-    terms = {t: i for i, t in enumerate(pick_terms(examples))}
+    tells = pick_terms(examples)
+    terms = {t: i for i, t in enumerate(tells)}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = TermCounts(terms)
         for batch in batches:
             found = [counter(t) for t in batch["text"]]
-            yield batch[["doc_id", "toxic"]].assign(terms=[list(c) for c in found], counts=[list(c.values()) for c in found])
+            yield batch[["doc_id", "toxic"]].assign(
+                terms=[np.array(list(c), np.int32).tobytes() for c in found], counts=[np.array(list(c.values()), np.int32).tobytes() for c in found])
 
-    rows = examples.mapInPandas(count, "doc_id long, toxic int, terms array<int>, counts array<int>").collect()
+    rows = examples.mapInPandas(count, "doc_id long, toxic int, terms binary, counts binary").collect()
     rows.sort(key=lambda r: r["doc_id"])
     toxic = np.array([r["toxic"] for r in rows], float)
 
@@ -176,14 +210,12 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
 
     known = {r["term"]: r["n"] for r in own.mapInPandas(occur, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     idf = np.array([np.log((known.get(-1, 0) + 1) / (known.get(i, 0) + 1)) for i in range(len(terms))])
-    blocks = max(1, -(-len(rows) // BLOCK))
-    index = ExampleIndex(terms, idf, np.array([r["doc_id"] for r in rows], np.int64), toxic,
-                         np.zeros((len(terms), blocks * BLOCK), np.float16), np.zeros((len(terms), blocks), np.float32),
-                         np.array([0.0, 1.0]), np.array([0.0, 1.0]), 0.0)
-    vectors = [index.vector(Counter(dict(zip(r["terms"], r["counts"])))) for r in rows]
-    for i, (at, w) in enumerate(vectors):
-        index.weights[at, i] = w
-    index.bound = index.weights.reshape(len(terms), blocks, BLOCK).max(2).astype(np.float32)
+    index = ExampleIndex(terms, idf * np.array(list(tells.values())), np.array([r["doc_id"] for r in rows], np.int64), toxic,
+                         Postings(*np.zeros((3, 0), int), len(terms), len(rows)), np.array([0.0, 1.0]), np.array([0.0, 1.0]), 0.0)
+    vectors = [index.vector(dict(zip(*(np.frombuffer(r[c], np.int32).tolist() for c in ("terms", "counts"))))) for r in rows]
+    if vectors:
+        example = np.repeat(np.arange(len(rows)), [len(at) for at, _ in vectors])
+        index.postings = Postings(np.concatenate([at for at, _ in vectors]), example, np.concatenate([w for _, w in vectors]), len(terms), len(rows))
 
     # Examples are drawn per label: weigh them back to the labels' own shares.
     drawn = Counter(toxic.tolist())

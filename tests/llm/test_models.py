@@ -40,13 +40,29 @@ def test_toxicity_of_held_out_documents(spark):
     assert toxicity.score_texts(table, index).count() == 602
 
 
+def test_rare_insults_are_found(spark):
+    """Texts made up for the test: each of 20 insults is in few examples."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvz") for _ in range(7))
+    common, insults = [word() for _ in range(300)], [word() for _ in range(20)]
+    rows = [(i, " ".join([*rng.sample(common, 20), *([insults[i // 5 % 20]] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit_examples(table, table.select("doc_id", "toxic"))
+    scored = toxicity.score_texts(table, index).join(table, "doc_id").filter(held_out())
+    right = {r.toxic: r.right for r in scored.groupBy("toxic").agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int")).alias("right")).collect()}
+    assert right[1] > 0.9 and right[0] > 0.9
+    alone, amid = (index.vector(toxicity.TermCounts(index.terms)(t)) for t in (insults[0], " ".join([insults[0], *common])))
+    assert index.nearest(*alone, 1)[1][0] > 1.5 * index.nearest(*amid, 1)[1][0]
+
+
 def test_block_bounds_find_the_exact_nearest(spark):
     import numpy as np
 
     rng = np.random.default_rng(1)
     weights = np.where(rng.random((30, 256)) < 0.2, rng.random((30, 256)), 0).astype(np.float32)
-    index = toxicity.ExampleIndex({}, np.ones(30), np.arange(256), np.zeros(256), weights, weights.reshape(30, 4, 64).max(2),
-                                  np.zeros(1), np.zeros(1), 0.0)
+    term, example = np.nonzero(weights)
+    postings = toxicity.Postings(term, example, weights[term, example], 30, 256)
+    index = toxicity.ExampleIndex({}, np.ones(30), np.arange(256), np.zeros(256), postings, np.zeros(1), np.zeros(1), 0.0)
     at, w = np.array([2, 7, 19]), np.array([0.5, 0.6, 0.4])
     cos = w @ weights[at]
     found, near = index.nearest(at, w, 10)
