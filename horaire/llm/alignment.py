@@ -27,6 +27,8 @@ from horaire.sources.storage import read_table
 
 #: How byte-level models split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes of text in a slice. Its tokens are Python numbers for a while, which take some 30 times as much.
+SLICE_BYTES = 1 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -65,37 +67,18 @@ class PieceTokens:
         return self.model.encode(texts, num_threads=1)
 
 
-def _joined(ids: list[np.ndarray], borders: list[np.ndarray]) -> list[bytes]:
-    """The ids of A, -1 and the ids of B, as bytes, for every stretch between two borders."""
-    (a, b), n = borders, len(borders[0]) - 1
-    both = np.full(len(ids[0]) + len(ids[1]) + n, -1, np.int32)
-    stretch = np.arange(n)
-    both[np.arange(len(ids[0])) + np.repeat(b[:-1] + stretch, np.diff(a))] = ids[0]
-    both[np.arange(len(ids[1])) + np.repeat(a[1:] + stretch + 1, np.diff(b))] = ids[1]
-    data, at = both.tobytes(), (4 * (a + b + np.arange(n + 1))).tolist()
-    return [data[i:k] for i, k in zip(at, at[1:])]
+class Windows:
+    """Divides token sequences into windows, and aligns the tokens in them.
 
+    A window is one array: the ids of A, a gap, the ids of B and a gap. The gap is the largest
+    number of the smallest type that holds all ids.
+    """
 
-class Aligner:
-    """Divides token sequences into windows and aligns each distinct window once."""
-
-    def __init__(self, a: ByteTokens | PieceTokens, b: ByteTokens | PieceTokens):
-        self.sides = a, b
-        self.sizes = [np.array([len(t) for t in side.bytes], np.int64) for side in self.sides]
-        self.spaced = [np.array([t[:1] == b" " for t in side.bytes]) for side in self.sides]
-
-    def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The ids of all texts in a row and their number in each text, for both sides.
-
-        Texts without tokens are null or empty, or differ from what their tokens say.
-        """
-        ids = [side.encode([t or "" for t in texts]) for side in self.sides]
-        for i, text in enumerate(texts):
-            raw = b" " + text.encode() if text else b""
-            if not text or any(b"".join(map(side.bytes.__getitem__, own[i])) != raw for side, own in zip(self.sides, ids)):
-                ids[0][i] = ids[1][i] = []
-        counts = [np.array([len(x) for x in own], np.int64) for own in ids]
-        return [np.fromiter(chain.from_iterable(own), np.int32, n.sum()) for own, n in zip(ids, counts)], counts
+    def __init__(self, sides: list[ByteTokens | PieceTokens]):
+        self.sizes = [np.array([len(t) for t in side.bytes], np.int64) for side in sides]
+        self.blank = [np.array([t[:1] == b" " for t in side.bytes]) for side in sides]
+        self.kind = np.min_scalar_type(max(len(side.bytes) for side in sides) + 1)
+        self.gap = np.iinfo(self.kind).max
 
     def ends(self, ids: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
         """The byte at which each token ends, and for every byte whether a token of each side ends there."""
@@ -104,70 +87,100 @@ class Aligner:
         marked[0, ends[0]] = marked[1, ends[1]] = True
         return ends, marked
 
-    def windows(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
-        """The ids of each window, and the number of windows before each text and in all.
+    def join(self, ids: list[np.ndarray], borders: list[np.ndarray]) -> list[bytes]:
+        """Both sides' ids between each two borders, as the bytes of one array."""
+        (a, b), n = borders, len(borders[0]) - 1
+        both = np.full(len(ids[0]) + len(ids[1]) + 2 * n, self.gap, self.kind)
+        before = 2 * np.arange(n)
+        both[np.arange(len(ids[0])) + np.repeat(b[:-1] + before, np.diff(a))] = ids[0]
+        both[np.arange(len(ids[1])) + np.repeat(a[1:] + before + 1, np.diff(b))] = ids[1]
+        data, at = both.tobytes(), (both.itemsize * (a + b + 2 * np.arange(n + 1))).tolist()
+        return [data[i:k] for i, k in zip(at, at[1:])]
+
+    def cut(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+        """All windows of texts with so many tokens, and the number of windows before each text and in all.
 
         Windows end where both sides end a token, if the text ends or both next tokens begin with a blank.
         """
         ends, marked = self.ends(ids)
         free = np.zeros_like(marked)
-        for side, (own, end, spaced, n) in enumerate(zip(ids, ends, self.spaced, counts)):
-            before_blank = np.append(spaced[own[1:]], True)[:len(own)]
+        for side, (own, end, blank, n) in enumerate(zip(ids, ends, self.blank, counts)):
+            before_blank = np.append(blank[own[1:]], True)[:len(own)]
             before_blank[np.cumsum(n)[n > 0] - 1] = True
             free[side, end] = before_blank
         border = marked.all(axis=0) & free.all(axis=0)
         borders = [np.append(0, np.flatnonzero(border[end]) + 1) for end in ends]
-        return _joined(ids, borders), np.searchsorted(borders[0], np.append(0, np.cumsum(counts[0])))
+        return self.join(ids, borders), np.searchsorted(borders[0], np.append(0, np.cumsum(counts[0])))
+
+    def align(self, windows: bytes) -> "Aligned":
+        return Aligned(self, np.frombuffer(windows, self.kind))
+
 
-    def align(self, windows: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """Align windows: their groups as text, the groups and the links before each, and the id pairs of the links.
+class Aligned:
+    """Links and groups of windows, given one after another."""
+
+    def __init__(self, known: Windows, both: np.ndarray):
+        gaps = np.flatnonzero(both == known.gap)
+        in_a = np.zeros(len(both) + 1, np.int8)
+        in_a[np.append(0, gaps[1::2] + 1)[:-1]] = 1
+        in_a[gaps[::2]] -= 1
+        in_a = np.cumsum(in_a[:-1], dtype=np.int8).astype(bool)
+        self.known, self.ids = known, [both[in_a], both[~in_a & (both != known.gap)]]
+        self.ends, self.marked = known.ends(self.ids)
+        in_window = np.diff(np.append(-1, gaps))[::2] - 1
+        self.last = np.append(0, self.ends[0][np.cumsum(in_window) - 1]) if len(gaps) else np.zeros(1, np.int64)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Id pairs that share a byte, as A * 2^32 + B, and the links before each window and in all.
 
         Every byte at which a token of either side ends closes one link, that of the two tokens over it.
         """
-        both = np.frombuffer(b"".join(windows), np.int32)
-        size = np.array([len(w) // 4 for w in windows], np.int64)
-        middle, last_id = np.flatnonzero(both == -1), np.cumsum(size)
-        in_a = np.repeat(np.arange(len(windows)), size)
-        in_a = np.arange(len(both)) < middle[in_a]
-        ids = [both[in_a], both[~in_a & (both != -1)]]
-        ends, marked = self.ends(ids)
-        last = np.append(0, ends[0][np.cumsum(middle - (last_id - size)) - 1] if windows else [])
-        closed = np.flatnonzero(marked.any(axis=0))
-        links = np.stack([own[np.searchsorted(end, closed)] for own, end in zip(ids, ends)], axis=1).astype(np.int64)
-        shared = np.flatnonzero(marked.all(axis=0))
-        known = _GroupTexts()
-        texts = [known[g] for g in _joined(ids, [np.append(0, np.searchsorted(end, shared) + 1) for end in ends])]
-        groups = np.searchsorted(shared, last, side="right")
-        return [";".join(texts[i:k]) for i, k in zip(groups.tolist(), groups[1:].tolist())], groups, np.searchsorted(closed, last, side="right"), links
+        closed = np.flatnonzero(self.marked.any(axis=0))
+        a, b = (own[np.searchsorted(end, closed)].astype(np.int64) for own, end in zip(self.ids, self.ends))
+        return a << 32 | b, np.searchsorted(closed, self.last, side="right")
 
+    def groups(self) -> tuple[list[str], np.ndarray]:
+        """The groups of each window as text, and the groups before each window and in all."""
+        shared = np.flatnonzero(self.marked.all(axis=0))
+        parts = self.known.join(self.ids, [np.append(0, np.searchsorted(end, shared) + 1) for end in self.ends])
+        gap = f",{self.known.gap}"
+        text = {g: ",".join(map(str, np.frombuffer(g, self.known.kind).tolist())).removesuffix(gap).replace(f"{gap},", "|") for g in set(parts)}
+        starts = np.searchsorted(shared, self.last, side="right")
+        return [";".join([text[g] for g in parts[i:k]]) for i, k in zip(starts.tolist(), starts[1:].tolist())], starts
 
-class _GroupTexts(dict):
-    """Ids of a group as text, written once."""
 
-    def __missing__(self, group: bytes) -> str:
-        value = self[group] = ",".join(map(str, np.frombuffer(group, np.int32).tolist())).replace(",-1,", "|")
-        return value
+def tokenise(sides: list[ByteTokens | PieceTokens], texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The ids of all texts in a row and their number in each text, for both sides.
 
+    Texts without tokens are null or empty, or differ from what their tokens say.
+    """
+    ids = [side.encode([t or "" for t in texts]) for side in sides]
+    for i, text in enumerate(texts):
+        raw = b" " + text.encode() if text else b""
+        if not text or any(b"".join(map(side.bytes.__getitem__, own[i])) != raw for side, own in zip(sides, ids)):
+            ids[0][i] = ids[1][i] = []
+    counts = [np.array([len(x) for x in own], np.int64) for own in ids]
+    return [np.fromiter(chain.from_iterable(own), np.int32, n.sum()) for own, n in zip(ids, counts)], counts
 
-#: A slice of texts: each as a list of windows, and its distinct windows with their links as places among its distinct id pairs.
-SLICE = {
-    "slice": "long", "doc_id": "array<{id}>", "n_a": "array<long>", "n_b": "array<long>", "windows": "array<int>", "starts": "array<int>",
-    "texts": "array<string>", "groups": "array<int>", "link_starts": "array<int>", "links": "array<int>",
-    "a": "array<int>", "b": "array<int>", "n": "array<long>",
-}
 
+#: A slice of texts: each as a list of windows; its distinct windows; and its distinct id pairs with their counts.
+SLICE = {"slice": "long", "doc_id": "array<{id}>", "n_a": "array<int>", "n_b": "array<int>", "windows": "array<int>", "starts": "array<int>",
+         "ids": "binary", "a": "array<int>", "b": "array<int>", "n": "array<long>"}
 
-def _pack(number: int, part: pa.RecordBatch, aligner: Aligner) -> dict:
-    ids, counts = aligner.tokens(part["text"].to_pylist())
-    keys, starts = aligner.windows(ids, counts)
+
+def describe(number: int, part: pa.RecordBatch, sides: list[ByteTokens | PieceTokens], known: Windows) -> dict:
+    """A slice of texts in the form of ``SLICE``."""
+    ids, counts = tokenise(sides, part["text"].to_pylist())
+    found, starts = known.cut(ids, counts)
     place: dict[bytes, int] = {}
-    order = np.fromiter([place.setdefault(k, len(place)) for k in keys], np.int32, len(keys))
-    texts, groups, link_starts, links = aligner.align(list(place))
+    order = np.fromiter([place.setdefault(w, len(place)) for w in found], np.int32, len(found))
+    distinct = b"".join(place)
+    links, link_starts = known.align(distinct).links()
     often = np.repeat(np.bincount(order, minlength=len(place)), np.diff(link_starts))
-    pairs, where = np.unique(links[:, 0] << 32 | links[:, 1], return_inverse=True)
+    pairs, where = np.unique(links, return_inverse=True)
     n = np.bincount(where, weights=often, minlength=len(pairs)).astype(np.int64)
     return {"slice": number, "doc_id": part["doc_id"], "n_a": counts[0], "n_b": counts[1], "windows": order, "starts": starts,
-            "texts": texts, "groups": groups, "link_starts": link_starts, "links": where, "a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n}
+            "ids": distinct, "a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n}
 
 
 def align_tokenizers(docs: DataFrame, byte_json: str, piece_model: bytes) -> DataFrame:
@@ -181,48 +194,49 @@ def align_tokenizers(docs: DataFrame, byte_json: str, piece_model: bytes) -> Dat
     row counts, repeated ones too; other columns are ignored.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    schema = ", ".join(f"{name} {form.format(id=kind)}" for name, form in SLICE.items())
-    items = {"array<int>": pa.int32(), "array<long>": pa.int64(), "array<string>": pa.string()}
+    known = Windows([ByteTokens(byte_json), PieceTokens(piece_model)])
+    items = {"array<int>": pa.int32(), "array<long>": pa.int64()}
 
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(ByteTokens(byte_json), PieceTokens(piece_model))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = [ByteTokens(byte_json), PieceTokens(piece_model)]
         first = TaskContext.get().partitionId() << 32
-        for i, part in enumerate(slices(batches)):
-            row = _pack(first + i, part, aligner)
-            lists = [pa.array([row[name]], pa.list_(items.get(form, part["doc_id"].type))) for name, form in SLICE.items() if name != "slice"]
-            yield pa.RecordBatch.from_arrays([pa.array([row["slice"]]), *lists], list(SLICE))
+        for i, part in enumerate(slices(batches, limit=SLICE_BYTES)):
+            row = describe(first + i, part, sides, known)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[name]], pa.list_(items.get(form, part["doc_id"].type)) if "<" in form else None) for name, form in SLICE.items()],
+                list(SLICE))
 
-    done = stage(docs.select("doc_id", "text").mapInArrow(tokenise, schema), "token-windows")
+    schema = ", ".join(f"{name} {form.format(id=kind)}" for name, form in SLICE.items())
+    done = stage(docs.select("doc_id", "text").mapInArrow(read, schema), "token-windows")
     asked = done.select("slice", F.posexplode(F.arrays_zip("a", "b", "n")).alias("at", "pair")).select("slice", "at", "pair.*")
     totals = asked.groupBy("a", "b").agg(F.sum("n").alias("total"))
     # One row for each id of B, so never more than its vocabulary.
     top = totals.groupBy("b").agg(F.max("total").alias("_top"))
-    judged = totals.join(F.broadcast(top), "b").select("a", "b", "total", (F.col("total") == F.col("_top")).alias("best"))
-    answers = asked.join(judged, ["a", "b"]).groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("at", "total", "best"))).alias("_told"))
-    told = done.join(answers, "slice", "left").select(
-        *list(SLICE)[1:-3],
-        F.col("_told.total").alias("total"), F.col("_told.best").cast("array<long>").alias("best"))
+    judged = totals.join(F.broadcast(top), "b").select("a", "b", "total", (F.col("total") == F.col("_top")).cast("int").alias("best"))
+    answers = asked.join(judged, ["a", "b"]).groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("at", "a", "b", "total", "best"))).alias("told"))
+    told = done.drop("a", "b", "n").join(answers, "slice", "left").select(
+        "doc_id", "n_a", "n_b", "windows", "starts", "ids", *[F.col(f"told.{c}").alias(c) for c in ("a", "b", "total", "best")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = lambda column, i: column[i].values.to_numpy(zero_copy_only=False) if column[i].is_valid else np.zeros(0, np.int64)
         for batch in batches:
             for i in range(batch.num_rows):
-                order, starts, group_starts, link_starts, links, total, best = (
-                    flat(batch[c], i) for c in ("windows", "starts", "groups", "link_starts", "links", "total", "best"))
-                texts = batch["texts"][i].as_py()
-                groups = [";".join([texts[w] for w in order[a:b].tolist()]) for a, b in zip(starts, starts[1:])]
+                order, starts, a, b, total, best = (
+                    batch[c][i].values.to_numpy() if batch[c][i].is_valid else np.zeros(0, np.int64) for c in ("windows", "starts", "a", "b", "total", "best"))
+                aligned = known.align(batch["ids"][i].as_py())
+                links, link_starts = aligned.links()
+                texts, group_starts = aligned.groups()
+                where = np.searchsorted(a.astype(np.int64) << 32 | b, links)
 
-                def of_texts(per_window: np.ndarray) -> pa.Array:
-                    sums = np.concatenate([[0], np.cumsum(per_window[order])]).astype(np.int64)
-                    return pa.array(np.diff(sums[starts]))
+                def in_windows(values: np.ndarray) -> np.ndarray:
+                    return np.diff(np.append(0, np.cumsum(values[where], dtype=np.int64))[link_starts])
 
-                def of_links(per_link: np.ndarray) -> np.ndarray:
-                    return np.diff(np.concatenate([[0], np.cumsum(per_link)]).astype(np.int64)[link_starts])
+                def in_texts(values: np.ndarray) -> pa.Array:
+                    return pa.array(np.diff(np.append(0, np.cumsum(values[order], dtype=np.int64))[starts]))
 
-                per_window = [np.diff(group_starts), np.diff(link_starts), of_links(best[links]), of_links(total[links])]
+                sums = [np.diff(group_starts), np.diff(link_starts), in_windows(best), in_windows(total)]
+                groups = [";".join([texts[w] for w in order[j:k].tolist()]) for j, k in zip(starts, starts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][i].values, batch["n_a"][i].values, batch["n_b"][i].values,
-                     *map(of_texts, per_window), pa.array(groups, pa.string())],
+                    [batch["doc_id"][i].values, *(batch[c][i].values.cast(pa.int64()) for c in ("n_a", "n_b")), *map(in_texts, sums), pa.array(groups, pa.string())],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     return told.mapInArrow(score, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
