@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from horaire.functions import geo
 from horaire.operators import graph, gtfs, schedule
-from horaire.sources.storage import output_path, read_table, spread_input, stage_parquet
+from horaire.sources.storage import fresh_checkpoint_path, output_path, read_table, spread_input, stage_parquet
 
 log = logging.getLogger(__name__)
 
@@ -56,31 +56,38 @@ def publish_feed_table(df: DataFrame, stem: str, feed_id: str | None = None, dat
         quoted = feed_id.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (feed_id = '{quoted}') SELECT * FROM {{rows}}", rows=rows)
     else:
-        ordered.write.mode("overwrite").partitionBy("feed_id").format("parquet").saveAsTable(name)
+        # One file for each feed, or several of a large one: adaptive execution splits it.
+        ordered.hint("rebalance", "feed_id").write.mode("overwrite").partitionBy("feed_id").format("parquet").saveAsTable(name)
     return spark.table(name).select(*_layout_columns(stem))
 
 
-def load_theoretical_timetable(
-    spark: SparkSession, data_dir: str, stage_dir: str | None = None, database: str | None = None
-) -> DataFrame:
+def load_feeds(spark: SparkSession, files: DataFrame, stage_dir: str | None = None, database: str | None = None) -> dict[str, DataFrame]:
     """Load every feed: skip unknown files with a warning, conform by header, type, publish.
 
-    Optionally stages each conformed (text) table as Parquet under ``stage_dir``.
-    Returns rows loaded per feed and table.
+    The split lines are written once, apart for each kind of file, so that each table reads
+    its own lines only. Optionally stages each conformed (text) table under ``stage_dir``.
+    Returns the published tables by name.
     """
-    files = feed_files(spark, data_dir)
     gtfs.warn_unknown_files(files)
-    # Every table comes from one split of the feed lines, kept for the duration of the load
-    # (memory, then local disk); a lost block is recomputed from the scan.
-    split = gtfs.split_known_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for stem in gtfs.stems_present(files):
-            conformed = gtfs.conformed_from_split(split, stem)
-            if stage_dir:
-                conformed = stage_parquet(conformed, f"{stage_dir.rstrip('/')}/{stem}")
-            publish_feed_table(gtfs.typed(conformed, stem), stem, database=database)
-    finally:
-        split.unpersist()
+    path = fresh_checkpoint_path(spark, "feed-fields")
+    split = gtfs.split_known_files(files)
+    split.write.partitionBy("file_name").parquet(path)
+    split = spark.read.schema(split.schema).parquet(path)
+    published = {}
+    for stem in gtfs.stems_present(files):
+        conformed = gtfs.conformed_from_split(split, stem)
+        if stage_dir:
+            conformed = stage_parquet(conformed, f"{stage_dir.rstrip('/')}/{stem}")
+        published[f"gtfs_{stem}"] = publish_feed_table(gtfs.typed(conformed, stem), stem, database=database)
+    return published
+
+
+def load_theoretical_timetable(
+    spark: SparkSession, data_dir: str, stage_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load every feed of feed_files into the gtfs_* tables; rows loaded per feed and table."""
+    files = feed_files(spark, data_dir)
+    load_feeds(spark, files, stage_dir, database)
     return gtfs.data_line_counts(files)
 
 

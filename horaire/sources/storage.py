@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,9 +32,10 @@ def spread_input(df: DataFrame) -> DataFrame:
 def read_poll_log(spark: SparkSession, path: str) -> DataFrame:
     """Headerless poll logs as whole text lines (never split at commas), one row per line.
 
-    Gives the poll-table columns with ``poll_id``, ``route_code`` and ``received_at`` NULL.
+    ``path`` is a file or a folder of them. Gives the poll-table columns with ``poll_id``,
+    ``route_code`` and ``received_at`` NULL.
     """
-    return spark.read.text(path, wholetext=False).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.lit(None).cast("bigint").alias("poll_id"),
         F.lit(None).cast("string").alias("route_code"),
         F.lit(None).cast("timestamp_ntz").alias("received_at"),
@@ -42,9 +43,38 @@ def read_poll_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = ";", infer: bool = False) -> DataFrame:
-    """A headed delimited file, as strings or with inferred types."""
-    return spark.read.csv(path, header=True, sep=sep, inferSchema=infer)
+def read_delimited(spark: SparkSession, path: str, columns: dict[str, str], sep: str = ";") -> DataFrame:
+    """Columns of a headed delimited file, found by their header names and cast to the given types.
+
+    Columns may stand in any order among others, but files read together share one. An empty field, quoted or
+    not, is NULL, and so is a value that its type can't hold.
+    """
+    raw = spark.read.csv(path, header=True, sep=sep, quote='"', escape='"')
+    found = {name.strip().removeprefix("\ufeff"): name for name in raw.columns}
+    if missing := [c for c in columns if c not in found]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return raw.select(*[F.nullif(F.col(f"`{found[c]}`"), F.lit("")).try_cast(kind).alias(c) for c, kind in columns.items()])
+
+
+def read_feed_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of feeds that lie in ``<path>/<feed_id>/<file>``, in the form of the feed_files table.
+
+    Files are read in splits by many tasks. A split's lines come in order, so their numbers follow
+    from the number of lines in the file's earlier splits; line 1 is the header. The numbered lines
+    are kept in the shared checkpoint folder, because they are read several times.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path.rstrip("/"), lineSep="\n").select(
+        F.split("_metadata.file_path", "/").alias("_path"), F.col("_metadata.file_block_start").alias("_from"),
+        F.monotonically_increasing_id().alias("_at"), F.col("value").alias("text"),
+    )
+    name = lambda back: F.try_url_decode(F.replace(F.element_at("_path", -back), F.lit("+"), F.lit("%2B")))
+    staged = stage_parquet(
+        lines.select(name(2).alias("feed_id"), name(1).alias("file_name"), "_from", "_at", "text"), fresh_checkpoint_path(spark, "feed-lines"))
+    splits = staged.groupBy("feed_id", "file_name", "_from").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("feed_id", "file_name").orderBy("_from").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("feed_id", "file_name", "_from", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return staged.join(starts, ["feed_id", "file_name", "_from"]).select(
+        "feed_id", "file_name", (F.col("_at") + F.col("_shift")).cast("int").alias("line_no"), "text")
 
 
 def warehouse_dir(spark: SparkSession) -> str:
