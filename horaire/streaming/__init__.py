@@ -1,0 +1,7 @@
+"""Structured Streaming jobs. State functions are shipped with the plan, so executors need no copy of this package."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
