@@ -12,12 +12,12 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Strict numeric shapes; Spark's casts alone would also accept '1d', 'NaN' or '0x1'.
-INT_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_SHAPE = r"^[0-9]{8}$"
-SERVICE_TIME = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
+# Shapes of whole values (\z, unlike $, doesn't pass over a final line break). Strict numbers: Spark's casts alone would also accept '1d', 'NaN' or '0x1'.
+INT_SHAPE = r"^\s*[+-]?[0-9]+\s*\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_SHAPE = r"^[0-9]{8}\z"
+SERVICE_TIME = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 
 # One CSV field after its comma: a double-quoted run with doubled inner quotes, or anything up to the next comma.
 CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'

@@ -277,7 +277,9 @@ def stop_sequence_anomalies(stop_times: DataFrame) -> DataFrame:
         .groupBy("feed_id", "trip_id")
         .agg(F.count_if(F.col("arrival_time") < F.col("_prev")).alias("n_time_decreases"))
     )
-    out = counts.join(decreases, ["feed_id", "trip_id"], "left").fillna(0, subset=["n_time_decreases"])
+    # Calls without a trip_id are a group, too.
+    same = counts["feed_id"].eqNullSafe(decreases["feed_id"]) & counts["trip_id"].eqNullSafe(decreases["trip_id"])
+    out = counts.join(decreases, same, "left").select(*[counts[c] for c in counts.columns], F.coalesce("n_time_decreases", F.lit(0)).alias("n_time_decreases"))
     return out.where(
         (F.col("n_repeated_sequence") > 0) | (F.col("n_null_times") > 0) | (F.col("n_time_decreases") > 0)
     ).select("feed_id", "trip_id", "n_calls", "n_repeated_sequence", "n_null_times", "n_time_decreases")

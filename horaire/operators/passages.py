@@ -202,11 +202,12 @@ def node(stop_col: str, passage_col: str):
     return F.concat_ws(":", F.col(stop_col).cast("string"), F.col(passage_col).cast("string"))
 
 
-def vehicle_trajectories(legs: DataFrame, order: DataFrame, passages: DataFrame) -> DataFrame:
-    """Chain legs into runs: keep one incoming leg per passage, then follow the chains.
+def run_calls(legs: DataFrame, order: DataFrame, passages: DataFrame) -> DataFrame:
+    """Chain legs into runs, one row per run and passage: keep one incoming leg per passage, then follow the chains.
 
     Chains are resolved by pointer jumping (log of the run length in rounds),
-    so a run along a long line needs a handful of distributed joins.
+    so a run along a long line needs a handful of distributed joins. A run is known by its first
+    ``start_stop`` and ``start_passage``; ``place`` counts its passages from 0.
     """
     pos = order.select("line", "direction", "stop", "position")
     ranked = legs.join(pos, ["line", "direction", "stop"])
@@ -227,17 +228,21 @@ def vehicle_trajectories(legs: DataFrame, order: DataFrame, passages: DataFrame)
         node("stop", "passage").alias("node"),
         "stop", "passage", "observed_time",
     )
-    with_time = members.join(times, ["scope", "node"])
-    runs = with_time.groupBy("scope", "root").agg(
+    start = F.split("root", ":")
+    return members.join(times, ["scope", "node"]).select(
+        "scope.line", "scope.direction", start[0].cast("int").alias("start_stop"), start[1].cast("int").alias("start_passage"),
+        F.col("depth").alias("place"), "stop", "passage", "observed_time")
+
+
+def vehicle_trajectories(calls: DataFrame) -> DataFrame:
+    """Runs from their calls (see :func:`run_calls`): where and when each begins and ends."""
+    runs = calls.groupBy("line", "direction", "start_stop", "start_passage").agg(
         F.min(F.struct("observed_time", "stop", "passage")).alias("_first"),
-        F.max(F.struct("depth", "observed_time", "stop", "passage")).alias("_last"),
+        F.max(F.struct("place", "observed_time", "stop", "passage")).alias("_last"),
         F.count(F.lit(1)).cast("int").alias("n_stops"),
     )
     return runs.select(
-        F.col("scope.line").alias("line"),
-        F.col("scope.direction").alias("direction"),
-        F.split("root", ":")[0].cast("int").alias("start_stop"),
-        F.split("root", ":")[1].cast("int").alias("start_passage"),
+        "line", "direction", "start_stop", "start_passage",
         F.col("_last.stop").alias("end_stop"),
         F.col("_last.passage").alias("end_passage"),
         "n_stops",

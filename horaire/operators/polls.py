@@ -19,9 +19,9 @@ from horaire.functions.text import digits_to_int, trim_edges
 
 # Shape of a well-formed line: date digits, time digits, a key of digits and
 # underscores, then any payload (';' included).
-DATE_PART = r"^[0-9]+-[0-9]+-[0-9]+$"
-TIME_PART = r"^[0-9]+:[0-9]+$"
-KEY_PART = r"^[0-9_]*$"
+DATE_PART = r"^[0-9]+-[0-9]+-[0-9]+\z"
+TIME_PART = r"^[0-9]+:[0-9]+\z"
+KEY_PART = r"^[0-9_]*\z"
 
 # Prefix shared by predictions and notices: quotes, 'null', 'null', direction.
 _PREFIX = r'"*null\s*null\s*([AR])\s*'

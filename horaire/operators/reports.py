@@ -50,6 +50,36 @@ def delay_grid(arrivals: DataFrame, stops: list[int]) -> DataFrame:
     return arrivals.groupBy("stamp").agg(*cells)
 
 
+def line_delay_grids(actual: DataFrame, order: DataFrame, line: int | None = None, direction: str | None = None) -> DataFrame:
+    """Announced waits per poll minute of every line and direction, or of those asked for.
+
+    ``waits`` has one element for each stop of ``order(line, direction, position, stop)``, in travel order, NULL where
+    no poll announced a wait. Lists instead of columns let lines with different stops share a table.
+    """
+    for column, wanted in (("line", line), ("direction", direction)):
+        if wanted is not None:
+            actual, order = actual.where(F.col(column) == wanted), order.where(F.col(column) == wanted)
+    sizes = order.groupBy("line", "direction").agg(F.max("position").alias("_last"))
+    cells = (
+        actual.where(~F.col("next") & F.col("arrival_time").isNotNull())
+        .join(order.join(sizes, ["line", "direction"]), ["line", "direction", "stop"])
+        .groupBy("line", "direction", "stamp", "_last", "position").agg(F.min("delay").alias("wait"))
+    )
+    # A list is as long as the line has stops, whatever the number of polls.
+    rows = cells.groupBy("line", "direction", "stamp", "_last").agg(F.map_from_entries(F.collect_list(F.struct("position", "wait"))).alias("_waits"))
+    return rows.select(
+        "line", "direction", "stamp", F.transform(F.sequence(F.lit(0), "_last"), lambda i: F.try_element_at("_waits", i)).alias("waits"))
+
+
+def grid_lines(grids: DataFrame, order: DataFrame) -> DataFrame:
+    """The grids as CSV text ``line, direction, stamp, value``, each headed (stamp NULL) by the names of its own stops."""
+    stops = order.join(grids.select("line", "direction").distinct(), ["line", "direction"], "left_semi")
+    named = stops.groupBy("line", "direction").agg(F.array_sort(F.collect_list(F.struct("position", "stop"))).alias("_stops"))
+    text = lambda values: F.transform(values, lambda v: F.coalesce(v.cast("string"), F.lit("")))
+    header = named.select("line", "direction", F.lit(None).cast("timestamp_ntz").alias("stamp"), F.concat_ws(",", F.lit("stamp"), text(F.col("_stops.stop"))).alias("value"))
+    return header.unionByName(grids.select("line", "direction", "stamp", F.concat_ws(",", F.date_format("stamp", "yyyy-MM-dd HH:mm"), text(F.col("waits"))).alias("value")))
+
+
 def preview(df: DataFrame, order_by: list[str], n: int = 10) -> DataFrame:
     """A repeatable sample: the first ``n`` rows in a total order (a top-n, not a sort of everything)."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)

@@ -13,7 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from horaire.functions import geo
 from horaire.functions.text import ntz_seconds
+from horaire.operators import linear
+
 
 def routes_for_line(routes: DataFrame, line: str) -> DataFrame:
     """Routes whose short name equals ``line`` as text (no numeric cast, so 'N15' is harmless)."""
@@ -172,3 +175,29 @@ def stop_order(schedule: DataFrame) -> DataFrame:
     return firsts.select(
         "line", "direction", (F.row_number().over(w) - 1).cast("int").alias("position"), "stop"
     )
+
+
+def stop_order_by_geometry(routes: DataFrame, trips: DataFrame, shapes: DataFrame, op_stops: DataFrame) -> DataFrame:
+    """Stops of each line and direction in the order in which its most used shape passes them.
+
+    Among shapes with two different points or more, the one of most trips counts (ties: lowest feed, then shape).
+    Stops are ordered by whole metres along it, then by id; one with several places counts at its earliest.
+    """
+    points = shapes.dropna(subset=["shape_id", "shape_pt_lat", "shape_pt_lon", "shape_pt_sequence"])
+    usable = points.groupBy("feed_id", "shape_id").agg(F.count_distinct("shape_pt_lat", "shape_pt_lon").alias("_n")).where("_n >= 2")
+    lines = routes.groupBy("feed_id", "route_id").agg(F.min(numeric_line(F.col("route_short_name"))).alias("line"))
+    direction = F.when(F.col("direction_id") == 0, "A").when(F.col("direction_id") == 1, "R")
+    used = trips.join(lines, ["feed_id", "route_id"]).withColumn("direction", direction).dropna(subset=["line", "direction"])
+    best = (
+        used.groupBy("line", "direction", "feed_id", "shape_id").agg(F.count(F.lit(1)).alias("_trips")).join(usable, ["feed_id", "shape_id"])
+        .groupBy("line", "direction").agg(F.min(F.struct((-F.col("_trips")).alias("k"), "feed_id", "shape_id")).alias("_b"))
+        .select("line", "direction", "_b.feed_id", "_b.shape_id")
+    )
+    own = best.join(points, ["feed_id", "shape_id"])
+    metres = geo.wgs84_to_lambert(own, "shape_pt_lat", "shape_pt_lon", geo.LAMBERT_II_EXTENDED)
+    path = linear.segments(metres, ["line", "direction"], ["shape_pt_sequence", "shape_pt_lat", "shape_pt_lon"])
+    located = op_stops.where((F.col("bdgeo") > 0) & F.col("latLambert").isNotNull() & F.col("lonLambert").isNotNull()).select(
+        "line", F.col("dir").alias("direction"), F.col("bdgeo").alias("stop"), F.col("latLambert").cast("double").alias("x"), F.col("lonLambert").cast("double").alias("y"))
+    placed = linear.locate(located, path, ["line", "direction"]).groupBy("line", "direction", "stop").agg(F.floor(F.min("along")).alias("_m"))
+    w = Window.partitionBy("line", "direction").orderBy("_m", "stop")
+    return placed.select("line", "direction", (F.row_number().over(w) - 1).cast("int").alias("position"), "stop")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from horaire.functions import geo
 from horaire.operators import graph, gtfs, schedule
-from horaire.sources.storage import fresh_checkpoint_path, output_path, read_table, spread_input, stage_parquet
+from horaire.sources.storage import fresh_checkpoint_path, output_path, read_table, spread_input, stage_parquet, write_csv_folder
 
 log = logging.getLogger(__name__)
 
@@ -121,17 +121,7 @@ def export_feed_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     files = feed_files(spark, data_dir)
     out_dir = (out_dir or output_path(spark, "exports", "gtfs")).rstrip("/")
     for stem in gtfs.stems_present(files):
-        (
-            gtfs.conformed(files, stem)
-            .write.mode("overwrite")
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", "")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(f"{out_dir}/{stem}")
-        )
+        write_csv_folder(gtfs.conformed(files, stem), f"{out_dir}/{stem}")
     counts = gtfs.data_line_counts(files)
     return counts.groupBy(F.regexp_replace("table_name", "^gtfs_", "").alias("table_name")).agg(
         F.sum("n_rows").alias("n_rows")

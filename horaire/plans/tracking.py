@@ -5,11 +5,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from horaire.operators import adherence, gtfs, models, passages, schedule
+from horaire.operators import adherence, connections, gtfs, models, observed_feed, passages, reports, schedule, stops
 from horaire.plans.feeds import feed_files
-from horaire.plans.observations import timetable
-from horaire.sources.storage import publish_table, read_table
+from horaire.plans.observations import load_actual_timetable, timetable
+from horaire.sources.storage import (
+    fresh_checkpoint_path,
+    output_path,
+    publish_table,
+    read_table,
+    stage_parquet,
+    write_csv_folder,
+    write_reports,
+)
 
 POLL_DAY = dt.date(2017, 11, 30)
 
@@ -54,10 +63,61 @@ def vehicle_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.vehicle_legs(observed_passages(spark, data_dir), stop_order(spark, data_dir))
 
 
-def vehicle_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = observed_passages(spark, data_dir)
     order = stop_order(spark, data_dir)
-    return passages.vehicle_trajectories(passages.vehicle_legs(seen, order), order, seen)
+    return passages.run_calls(passages.vehicle_legs(seen, order), order, seen)
+
+
+def vehicle_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return passages.vehicle_trajectories(run_calls(spark, data_dir))
+
+
+def publish_observed_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write observed runs as a GTFS feed of headed CSV files and return its stop times.
+
+    The feed is checked before anything is written: every id used must be defined once.
+    """
+    calls = run_calls(spark, data_dir)
+    starts = calls.where("place = 0").select("line", "direction", "start_stop", "start_passage", F.col("observed_time").alias("start_time"))
+    calls = stage_parquet(calls.join(starts, ["line", "direction", "start_stop", "start_passage"]), fresh_checkpoint_path(spark, "run-calls"))
+    tables = observed_feed.feed_tables(calls, stops.operator_stops(read_table(spark, data_dir, "line_stops")))
+    if undefined := observed_feed.undefined_references(tables):
+        raise ValueError(f"ids not defined once in the feed: {undefined}")
+    path = path or output_path(spark, "exports", "observed_feed")
+    for name, table in tables.items():
+        write_csv_folder(table, f"{path}/{name}.txt")
+    return tables["stop_times"]
+
+
+def line_delay_grids(spark: SparkSession, data_dir: str, line: int | None = None, direction: str | None = None, path: str | None = None) -> DataFrame:
+    """Waits per poll minute and stop in travel order, for all lines or one; a CSV report for each line and direction.
+
+    Reads the published observation table, which it loads first.
+    """
+    order = publish_table(stop_order(spark, data_dir), "stop_order")
+    grids = reports.line_delay_grids(load_actual_timetable(spark, data_dir), order, line, direction)
+    grids = stage_parquet(grids, fresh_checkpoint_path(spark, "delay-grids"))
+    write_reports(reports.grid_lines(grids, order), path or output_path(spark, "reports", "line_delay_grids"), ["line", "direction"], "stamp")
+    return grids
+
+
+def stop_order_by_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop order of each line and direction from the shape that most of its trips follow."""
+    split = gtfs.split_known_files(feed_files(spark, data_dir))
+    routes, trips, shapes = (gtfs.typed(gtfs.conformed_from_split(split, stem), stem) for stem in ("routes", "trips", "shapes"))
+    order = schedule.stop_order_by_geometry(routes, trips, shapes, stops.operator_stops(read_table(spark, data_dir, "line_stops")))
+    mapped = stop_order(spark, data_dir).select("line", "direction", F.lit(True).alias("_mapped")).distinct()
+    return order.join(mapped, ["line", "direction"], "left").select(
+        "line", "direction", "position", "stop", F.coalesce("_mapped", F.lit(False)).alias("has_mapped_trip"))
+
+
+def connection_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connections.connection_reliability(stop_adherence(spark, data_dir), gtfs.gtfs_table(feed_files(spark, data_dir), "transfers"))
+
+
+def adherence_inference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adherence.inference_check(stop_adherence(spark, data_dir), read_table(spark, data_dir, "vehicle_calls"))
 
 
 def stop_adherence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,22 @@ def write_report(df: DataFrame, path: str, order_by: list[str]) -> str:
     return path
 
 
+def write_reports(lines: DataFrame, path: str, by: list[str], order_by: str) -> str:
+    """Many reports in one job, overwriting ``path``: the text ``value`` of ``lines``, one folder for each ``by``.
+
+    A report is a small summary that one task writes; different tasks write different reports.
+    """
+    dealt = lines.repartition(*by).sortWithinPartitions(*by, F.col(order_by).asc_nulls_first())
+    dealt.select(*by, "value").write.mode("overwrite").partitionBy(*by).text(path)
+    return path
+
+
+def write_csv_folder(df: DataFrame, path: str) -> None:
+    """A table as headed, quoted CSV parts in the folder ``path``, overwriting it; NULL is an empty field."""
+    df.write.mode("overwrite").csv(
+        path, header=True, quote='"', escape='"', nullValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 

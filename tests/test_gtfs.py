@@ -109,3 +109,10 @@ def test_real_feed_tables_load(spark, sf_small):
     assert counts and all(n >= 0 for n in counts.values())
     for (feed, table), n in counts.items():
         assert spark.table(table).where(F.col("feed_id") == feed).count() == n
+
+
+def test_sequence_anomalies_of_calls_without_a_trip(spark):
+    time = lambda minute: dt.datetime(1970, 1, 1, 8, minute)
+    calls = [("F", None, 1, time(5)), ("F", None, 2, time(4)), ("F", None, 3, time(9)), ("F", "t", 1, time(1)), ("F", "t", 2, time(2)), ("F", "u", 1, None), ("F", "u", 1, time(1))]
+    df = spark.createDataFrame(calls, "feed_id string, trip_id string, stop_sequence int, arrival_time timestamp_ntz")
+    assert {tuple(r) for r in gtfs.stop_sequence_anomalies(df).collect()} == {("F", None, 3, 0, 0, 1), ("F", "u", 2, 1, 1, 0)}

@@ -91,3 +91,9 @@ def test_parse_has_no_python_and_no_shuffle(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange" not in plan
+
+
+def test_a_line_break_inside_date_time_or_key_breaks_the_rule(spark):
+    texts = ["2017-11-30\n;06:00;138_1;x", "2017-11-30;06:00\n;138_1;x", "2017-11-30;06:00;138_1\n;x", "2017-11-30;06:00;138_1;x\n"]
+    df = spark.createDataFrame([(i, None, None, t) for i, t in enumerate(texts)], "poll_id long, route_code string, received_at timestamp_ntz, text string")
+    assert [r.poll_id for r in polls.poll_records(df).collect()] == [3]

@@ -121,7 +121,7 @@ def test_trajectories_follow_kept_legs(spark):
     order = spark.createDataFrame([(1, "A", i, s) for i, s in enumerate((10, 11, 12, 13))],
                                   "line int, direction string, position int, stop int")
     legs = passages.vehicle_legs(seen, order)
-    runs = {(r.start_stop, r.start_passage): r for r in passages.vehicle_trajectories(legs, order, seen).collect()}
+    runs = {(r.start_stop, r.start_passage): r for r in passages.vehicle_trajectories(passages.run_calls(legs, order, seen)).collect()}
     # 10/1 and 10/2 both reach 11/1; the shorter leg (10/2, 2 minutes) is kept, so 10/1 starts no run.
     assert set(runs) == {(10, 2)}
     run = runs[(10, 2)]
