@@ -26,7 +26,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept while there are few."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -83,11 +83,14 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).reshape(-1).view(kind)
 
 
-KEYS = "part int, chunk int, keys binary, answers binary"
+KEYS = "part int, chunk int, keys binary, answers binary, several binary"
 
 
-def send(chunk: int, keys: np.ndarray, values: np.ndarray, chunks: int) -> pa.Table:
-    """Sorted, distinct ``keys`` of a chunk with a value each, one row for every range of keys."""
+def send(chunk: int, keys: np.ndarray, values: np.ndarray, several: np.ndarray, chunks: int) -> pa.Table:
+    """Sorted, distinct ``keys`` of a chunk with a value each, one row for every range of keys.
+
+    ``several`` says whether more than one of the chunk's documents has the key.
+    """
     cuts = np.searchsorted(keys, (np.arange(1, chunks, dtype=object) * 2**64 // chunks).astype(np.uint64))
     bounds = [0, *cuts.tolist(), len(keys)]
     rows = [(p, a, b) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
@@ -95,6 +98,7 @@ def send(chunk: int, keys: np.ndarray, values: np.ndarray, chunks: int) -> pa.Ta
         "part": pa.array([p for p, _, _ in rows], pa.int32()), "chunk": pa.array([chunk] * len(rows), pa.int32()),
         "keys": pa.array([pack(keys[a:b]) for _, a, b in rows], pa.binary()),
         "answers": pa.array([pack(values[a:b]) for _, a, b in rows], pa.binary()),
+        "several": pa.array([several[a:b].astype(bool).tobytes() for _, a, b in rows], pa.binary()),
     })
 
 
@@ -113,13 +117,12 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: i
 
 
 def ask_corpus(
-    chunked: DataFrame, chunks: int, questions: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]] | DataFrame, combine: np.ufunc,
+    chunked: DataFrame, chunks: int, questions: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]] | DataFrame, combine: np.ufunc,
 ) -> DataFrame:
     """Answers ``part, chunk, keys, answers`` for the keys that more than one chunk or document sent.
 
-    ``questions`` gives the sorted keys of a chunk's documents and their values, or is a
-    DataFrame with such rows. ``combine`` joins the values of a key. Values have their number
-    of documents, up to 2, in the two lowest bits; keys of a single document get no answer.
+    ``questions`` gives the sorted keys of a chunk's documents, their values and whether several
+    documents have each, or is a DataFrame with what ``send`` makes of them. ``combine`` joins the values of a key.
     """
     if isinstance(questions, DataFrame):
         asked = questions
@@ -133,21 +136,23 @@ def ask_corpus(
         keys, values = received(table)
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
-        shared = np.minimum(np.add.reduceat(values[order] & 3, first), 2)
-        joined = combine.reduceat(values[order] >> 2, first)
+        several = np.frombuffer(b"".join(table["several"].to_pylist()), bool)
+        shared = np.diff(np.append(first, len(keys))) > 1
+        shared |= np.logical_or.reduceat(several[order], first)
+        joined = combine.reduceat(values[order], first)
         group = np.empty(len(keys), np.int64)
         group[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
         rows, at = [], 0
         for part, chunk, own in zip(table["part"].to_pylist(), table["chunk"].to_pylist(), table["keys"].to_pylist()):
             mine = group[at:at + len(own) // 8]
-            told = shared[mine] > 1
+            told = shared[mine]
             rows.append((part, chunk, pack(keys[at:at + len(mine)][told]), pack(joined[mine][told])))
             at += len(mine)
         part, chunk, own, answers = zip(*rows)
         return pa.table({"part": pa.array(part, pa.int32()), "chunk": pa.array(chunk, pa.int32()),
                          "keys": pa.array(own, pa.binary()), "answers": pa.array(answers, pa.binary())})
 
-    return asked.groupBy("part").applyInArrow(gather, KEYS)
+    return asked.groupBy("part").applyInArrow(gather, "part int, chunk int, keys binary, answers binary")
 
 
 def answers_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

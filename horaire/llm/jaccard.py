@@ -192,9 +192,9 @@ def near_duplicates(docs: DataFrame, task_shingles: int = TASK_SHINGLES) -> Data
     """
     chunked, chunks = with_chunk(docs)
 
-    def count(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def count(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys, n = np.unique(np.concatenate(shingle_sets(texts_of(table))) & _COUNTED, return_counts=True)
-        return keys, n * 4 + np.minimum(n, 2)
+        return keys, n, n > 1
 
     def rarest(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         shared, counts = answers_of(told)
@@ -229,7 +229,8 @@ def near_duplicates(docs: DataFrame, task_shingles: int = TASK_SHINGLES) -> Data
         F.count("*").alias("members"), F.ceil(F.sum("n_shingles") / task_shingles).alias("slices"))
     large = stage(sizes.filter("slices > 1"), "large")
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # An id may be repeated with a text that has no words, which is in no family.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     small = families.join(large, "family", "left_anti")
     links = stage(texts.join(small, "doc_id").groupBy("family").applyInArrow(link_group, "member long, component long").distinct(), "links")
     if not large.isEmpty():

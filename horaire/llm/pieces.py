@@ -9,34 +9,39 @@ remembered.
 
 from __future__ import annotations
 
-import contextlib
 import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from horaire.llm.batches import slices
 from horaire.sources.storage import read_table
 
 SPACE = "▁"
-#: Words, and pairs of pieces, that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: About how many bytes of words, and of pairs of pieces, a task remembers before it starts afresh.
+REMEMBERED_BYTES = 100 << 20
+#: Letters of the longest word that is remembered; longer ones hardly recur.
+LONGEST_KEPT = 200
 
 
 class _Words(dict):
-    """Encodes a word when it is first asked for."""
+    """Encodes a word (or judges a pair of pieces) when it is first asked for."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, encode, entry_bytes: int):
+        self.encode, self.most = encode, REMEMBERED_BYTES // entry_bytes
 
     def __missing__(self, word):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = self.encode(word)
+        value = self.encode(word)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = value
         return value
 
 
@@ -64,16 +69,18 @@ class PieceCodec:
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds["byte"]}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == kinds["unknown"])
         self.silent = {i for i, p in enumerate(proto.pieces) if p.type == kinds["control"]}
-        self.raw = {i: b for b, i in self.bytes.items()}
-        self.plain = {i: p.replace(SPACE, " ") for p, i in self.ids.items()}
+        said = {self.unknown: " ⁇ ", **{i: "" for i in self.silent}}
+        self.said = [said.get(i, p.replace(SPACE, " ")).encode() for i, p in enumerate(self.pieces)]
+        for byte, i in self.bytes.items():
+            self.said[i] = bytes([byte])
         self.end = self.pieces.index("</s>")
         self.matcher = ahocorasick.Automaton()
         for piece in self.ids:
             self.matcher.add_word(piece, (len(piece) - 1, piece))
         self.matcher.make_automaton()
         self.shorter: dict[str, str | None] = {}
-        self.fits = _Words(lambda pair: self.merge(pair[0] + pair[1]) == list(pair))
-        self.words = _Words(self.encode_word)
+        self.fits = _Words(lambda pair: self.merge(pair[0] + pair[1]) == list(pair), 160)
+        self.words = _Words(self.encode_word, 300)
         # No merge crosses a border between two characters that stand together in no piece, so a
         # word may end between letters and another sign, or between a sign and letters, if no piece has the like.
         letter = r"[^\W\d_]"
@@ -147,41 +154,25 @@ class PieceCodec:
             return [self.ids[piece]]
         return [self.bytes[b] for b in piece.encode("utf-8", "replace")] if self.bytes else [self.unknown]
 
-    def encode_word(self, word: str) -> tuple[str, int, str]:
-        """Ids as text, their number, and the text that they decode to."""
+    def encode_word(self, word: str) -> tuple[str, list[int]]:
+        """Ids as text and as numbers."""
         ids = [i for piece in self.segment(word) for i in self.piece_ids(piece)]
-        return " ".join(map(str, ids)), len(ids), self.surface(ids)
+        return " ".join(map(str, ids)), ids
 
-    def parts(self, text: str | None) -> list[tuple[str, int, str]]:
+    def parts(self, text: str | None) -> list[tuple[str, list[int]]]:
         """What ``encode_word`` gives for each word of a text."""
         words = self.words
         return [words[w] for w in self.split(SPACE + text.replace(" ", SPACE))] if text else []
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text, without start and end."""
-        return [int(i) for ids, _, _ in self.parts(text) for i in ids.split()]
+        return [i for _, ids in self.parts(text) for i in ids]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``. Start and end say nothing; broken byte sequences give U+FFFD."""
-        said = [i for i in ids if i not in self.silent]
-        text = self.surface(said)
-        return text[1:] if said and self.pieces[said[0]].startswith(SPACE) else text
-
-    def surface(self, ids: list[int]) -> str:
-        """The text of ``ids`` with the blank that encoding puts before a text."""
-        with contextlib.suppress(KeyError):
-            return "".join([self.plain[i] for i in ids])
-        out, pending = [], bytearray()
-        for i in ids:
-            if i in self.raw:
-                pending.append(self.raw[i])
-                continue
-            if pending:
-                out.append(pending.decode("utf-8", "replace"))
-                pending = bytearray()
-            if i not in self.silent:
-                out.append(" ⁇ " if i == self.unknown else self.pieces[i].replace(SPACE, " "))
-        return "".join(out) + pending.decode("utf-8", "replace")
+        text = b"".join(map(self.said.__getitem__, ids)).decode("utf-8", "replace")
+        first = next((i for i in ids if i not in self.silent), None)
+        return text[1:] if first is not None and self.pieces[first].startswith(SPACE) else text
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
@@ -191,17 +182,23 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     counts as the empty text. Every row gives a row, repeated ones too; other columns are ignored.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    kind = dict(docs.dtypes)["doc_id"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
-        end = str(codec.end)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
+        for part in slices(batches):
+            n, written, decoded = [], [], []
+            for text in part["text"].to_pylist():
                 found = codec.parts(text)
-                rows.append((sum([w[1] for w in found]) + 1, " ".join([w[0] for w in found] + [end]), "".join([w[2] for w in found])[1:]))
-            yield pd.DataFrame(rows, columns=["n_tokens", "token_ids", "decoded"]).assign(doc_id=batch["doc_id"].values)
-
-    return docs.select("doc_id", "text").mapInPandas(run, f"n_tokens long, token_ids string, decoded string, doc_id {dict(docs.dtypes)['doc_id']}")
+                ids = [*chain.from_iterable([own for _, own in found]), codec.end]
+                n.append(len(ids))
+                written.append(" ".join([*[said for said, _ in found], str(codec.end)]))
+                decoded.append(codec.decode(ids))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(n, pa.int64()), pa.array(written, pa.string()), pa.array(decoded, pa.string()), part["doc_id"]],
+                ["n_tokens", "token_ids", "decoded", "doc_id"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"n_tokens long, token_ids string, decoded string, doc_id {kind}")
 
 
 def read_model(path: str | None = None) -> bytes:

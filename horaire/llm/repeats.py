@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horaire.llm.grams import answers_of, ask_corpus, gram_hashes, look_up, rows_at, send, texts_of, with_chunk, word_hashes
+from horaire.llm.grams import KEYS, answers_of, ask_corpus, gram_hashes, look_up, rows_at, send, texts_of, with_chunk, word_hashes
 from horaire.sources.storage import read_table
 
 #: Words of the shortest passage that counts as a repeat, and of a seed.
@@ -40,13 +40,13 @@ def whole(ends: np.ndarray, n: int, size: int) -> np.ndarray:
     return left >= n
 
 
-def _firsts(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys with the smallest document of each, and whether there are several (in the low bits)."""
+def _firsts(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys with the smallest document of each, and whether there are several."""
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     last = np.append(first[1:], len(keys)) - 1
-    return keys[first], docs[first] * 4 + np.where(docs[last] > docs[first], 2, 1) if len(keys) else docs
+    return keys[first], docs[first], docs[last] > docs[first]
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -60,13 +60,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     other; a null doc_id counts as larger than all others. Other columns are ignored.
     """
     chunked, chunks = with_chunk(docs)
-    last = np.iinfo(np.int64).max >> 2
+    last = np.iinfo(np.int64).max
 
     def owners(table: pa.Table, ends: np.ndarray) -> np.ndarray:
         ids = table["doc_id"].fill_null(last).to_numpy()
         return np.repeat(ids, np.diff(ends))
 
-    def seed_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def seed_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words, ends = word_hashes(texts_of(table))
         keys, at = seeds(words, ends)
         return _firsts(keys, owners(table, ends)[at])
@@ -116,7 +116,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     by_chunk = chunked.groupBy("chunk")
     shared_seeds = ask_corpus(chunked, chunks, seed_keys, np.minimum)
-    passages = by_chunk.cogroup(shared_seeds.groupBy("chunk")).applyInArrow(extend, "part int, chunk int, keys binary, answers binary")
+    passages = by_chunk.cogroup(shared_seeds.groupBy("chunk")).applyInArrow(extend, KEYS)
     repeats = ask_corpus(chunked, chunks, passages, np.minimum)
     return by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string, starts array<long>, lengths array<long>, sources array<long>")

@@ -85,3 +85,18 @@ def test_empty_tables(spark, docs):
     assert exact_dedup.deduplicate(none, exact_dedup.open_index(spark, new_folder(spark, "test-index"), 4)).count() == 0
 
 
+
+
+def test_repeats_at_both_ends_of_the_id_range(docs):
+    words = [f"w{i}" for i in range(20)]
+    low, high = -(2**63), 2**63 - 2
+    rows = [(2**62, " ".join(f"own{i}" for i in range(20))), (low, " ".join(words)), (high, "new " + " ".join(words)), (None, " ".join(words))]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.sources) for r in repeats.find_repeats(docs(rows)).collect()}
+    assert got == {2**62: (20, 0, []), low: (20, 0, []), high: (21, 20, [low]), None: (20, 20, [low])}
+
+
+def test_a_repeated_id_may_have_a_text_without_words(docs):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text), (1, " \n"), (1, None), (2, text + " more"), (2**63 - 1, text)]
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs(rows)).collect()}
+    assert {(1, 26, 1), (2, 27, 1), (2**63 - 1, 26, 1)} <= got and {n for i, n, _ in got if i == 1} == {0, 26}
