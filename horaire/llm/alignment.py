@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -163,8 +164,8 @@ def tokenise(sides: list[ByteTokens | PieceTokens], texts: list[str | None]) ->
     return [np.fromiter(chain.from_iterable(own), np.int32, n.sum()) for own, n in zip(ids, counts)], counts
 
 
-#: A slice of texts: each as a list of windows; its distinct windows; and its distinct id pairs with their counts.
-SLICE = {"slice": "long", "doc_id": "array<{id}>", "n_a": "array<int>", "n_b": "array<int>", "windows": "array<int>", "starts": "array<int>",
+#: A slice of texts: each as a list of windows; its distinct windows (both compressed, as they make up most of it); and its distinct id pairs with their counts.
+SLICE = {"slice": "long", "doc_id": "array<{id}>", "n_a": "array<int>", "n_b": "array<int>", "windows": "binary", "starts": "array<int>",
          "ids": "binary", "a": "array<int>", "b": "array<int>", "n": "array<long>"}
 
 
@@ -179,8 +180,8 @@ def describe(number: int, part: pa.RecordBatch, sides: list[ByteTokens | PieceTo
     often = np.repeat(np.bincount(order, minlength=len(place)), np.diff(link_starts))
     pairs, where = np.unique(links, return_inverse=True)
     n = np.bincount(where, weights=often, minlength=len(pairs)).astype(np.int64)
-    return {"slice": number, "doc_id": part["doc_id"], "n_a": counts[0], "n_b": counts[1], "windows": order, "starts": starts,
-            "ids": distinct, "a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n}
+    return {"slice": number, "doc_id": part["doc_id"], "n_a": counts[0], "n_b": counts[1], "windows": zlib.compress(order.tobytes(), 1), "starts": starts,
+            "ids": zlib.compress(distinct, 1), "a": pairs >> 32, "b": pairs & 0xFFFFFFFF, "n": n}
 
 
 def align_tokenizers(docs: DataFrame, byte_json: str, piece_model: bytes) -> DataFrame:
@@ -220,9 +221,10 @@ def align_tokenizers(docs: DataFrame, byte_json: str, piece_model: bytes) -> Dat
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                order, starts, a, b, total, best = (
-                    batch[c][i].values.to_numpy() if batch[c][i].is_valid else np.zeros(0, np.int64) for c in ("windows", "starts", "a", "b", "total", "best"))
-                aligned = known.align(batch["ids"][i].as_py())
+                starts, a, b, total, best = (
+                    batch[c][i].values.to_numpy() if batch[c][i].is_valid else np.zeros(0, np.int64) for c in ("starts", "a", "b", "total", "best"))
+                windows, ids = (zlib.decompress(batch[c][i].as_py()) for c in ("windows", "ids"))
+                order, aligned = np.frombuffer(windows, np.int32), known.align(ids)
                 links, link_starts = aligned.links()
                 texts, group_starts = aligned.groups()
                 where = np.searchsorted(a.astype(np.int64) << 32 | b, links)
