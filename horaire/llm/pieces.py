@@ -79,8 +79,8 @@ class PieceCodec:
             self.matcher.add_word(piece, (len(piece) - 1, piece))
         self.matcher.make_automaton()
         self.shorter: dict[str, str | None] = {}
-        self.fits = _Words(lambda pair: self.merge(pair[0] + pair[1]) == list(pair), 160)
-        self.words = _Words(self.encode_word, 300)
+        self.fits = _Words(lambda pair: self.merge(pair[0] + pair[1]) == list(pair), 320)
+        self.words = _Words(self.encode_word, 290)
         # No merge crosses a border between two characters that stand together in no piece, so a
         # word may end between letters and another sign, or between a sign and letters, if no piece has the like.
         letter = r"[^\W\d_]"
@@ -154,19 +154,13 @@ class PieceCodec:
             return [self.ids[piece]]
         return [self.bytes[b] for b in piece.encode("utf-8", "replace")] if self.bytes else [self.unknown]
 
-    def encode_word(self, word: str) -> tuple[str, list[int]]:
-        """Ids as text and as numbers."""
-        ids = [i for piece in self.segment(word) for i in self.piece_ids(piece)]
-        return " ".join(map(str, ids)), ids
+    def encode_word(self, word: str) -> list[int]:
+        return [i for piece in self.segment(word) for i in self.piece_ids(piece)]
 
-    def parts(self, text: str | None) -> list[tuple[str, list[int]]]:
-        """What ``encode_word`` gives for each word of a text."""
-        words = self.words
-        return [words[w] for w in self.split(SPACE + text.replace(" ", SPACE))] if text else []
-
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str | None) -> list[int]:
         """The ids of a text, without start and end."""
-        return [i for _, ids in self.parts(text) for i in ids]
+        words = self.words
+        return [*chain.from_iterable([words[w] for w in self.split(SPACE + text.replace(" ", SPACE))])] if text else []
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``. Start and end say nothing; broken byte sequences give U+FFFD."""
@@ -186,13 +180,13 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
+        numbers = [str(i) for i in range(len(codec.pieces))]
         for part in slices(batches):
             n, written, decoded = [], [], []
             for text in part["text"].to_pylist():
-                found = codec.parts(text)
-                ids = [*chain.from_iterable([own for _, own in found]), codec.end]
+                ids = [*codec.encode(text), codec.end]
                 n.append(len(ids))
-                written.append(" ".join([*[said for said, _ in found], str(codec.end)]))
+                written.append(" ".join(map(numbers.__getitem__, ids)))
                 decoded.append(codec.decode(ids))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(n, pa.int64()), pa.array(written, pa.string()), pa.array(decoded, pa.string()), part["doc_id"]],
