@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from horaire.llm.batches import return_memory
+
 #: Bytes of text in a chunk, and keys that one task gathers for each chunk of text.
 CHUNK_BYTES = 8 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -71,6 +73,8 @@ def with_chunk(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def texts_of(table: pa.Table) -> list[bytes | None]:
+    """The texts of a group; what the group before has used is given back first."""
+    return_memory()
     return table["text"].cast(pa.binary()).to_pylist()
 
 
