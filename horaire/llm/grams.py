@@ -73,8 +73,9 @@ def with_chunk(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def texts_of(table: pa.Table) -> list[bytes | None]:
-    """The texts of a group; what the group before has used is given back first."""
-    return_memory()
+    """The texts of a group. Before a large one, what the groups before it have used is given back."""
+    if table.nbytes > CHUNK_BYTES // 4:
+        return_memory()
     return table["text"].cast(pa.binary()).to_pylist()
 
 
