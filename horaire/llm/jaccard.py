@@ -82,7 +82,7 @@ def join_family(sets: list[np.ndarray]) -> np.ndarray:
 
     radius = 1 - LEAST_PERCENT / 100
     pivot_of = np.full(len(sets), -1)
-    pivots: dict[int, dict[int, float]] = {}  # for each, the distances up to three radii
+    pivots: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # for each, what lies within three radii, and within two
     for p in range(len(sets)):
         if pivot_of[p] >= 0:
             continue
@@ -91,20 +91,19 @@ def join_family(sets: list[np.ndarray]) -> np.ndarray:
         unite(p, np.flatnonzero(near))
         pivot_of[near & (pivot_of < 0)] = p
         distance = 1 - both / (sizes[p] + sizes - both)
-        close = np.flatnonzero(distance <= 3 * radius + 1e-9)
-        pivots[p] = dict(zip(close.tolist(), distance[close].tolist()))
-    inside = {p: np.flatnonzero(pivot_of == p).tolist() for p in pivots}
-    for p, around in pivots.items():
-        for q in around:
+        pivots[p] = np.flatnonzero(distance <= 3 * radius + 1e-9), np.flatnonzero(distance <= 2 * radius + 1e-9)
+    inside = {p: np.flatnonzero(pivot_of == p) for p in pivots}
+    for p, (around, _) in pivots.items():
+        for q in around.tolist():
             if q <= p or q not in pivots or find(p) == find(q):
                 continue
-            border = lambda a, b: [x for x in inside[a] if pivots[b].get(x, 1.0) <= 2 * radius + 1e-9]
-            ours, theirs = border(p, q), np.array(border(q, p), np.int64)
-            if not ours or not len(theirs):
+            border = lambda a, b: np.intersect1d(inside[a], pivots[b][1], assume_unique=True)
+            ours, theirs = border(p, q), border(q, p)
+            if not len(ours) or not len(theirs):
                 continue
             own = np.concatenate([items[starts[x]:starts[x + 1]] for x in theirs])
             at = np.append(0, np.cumsum(sizes[theirs]))[:-1]
-            for x in ours:
+            for x in ours.tolist():
                 unite(x, theirs[linked(common(x, own, at), sizes[x], sizes[theirs])])
                 if find(p) == find(q):
                     break
