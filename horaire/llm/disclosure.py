@@ -140,15 +140,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     kinds = list(PATTERNS)
     each = own.select("doc_id", "text", *[entities(F.col("text"), k).alias(k) for k in kinds])
-    rows = stage(each.select("*", F.array_sort(F.concat(*kinds)).alias("base"), F.unhex(F.sha2("text", 256)).alias("digest"),
-                             F.monotonically_increasing_id().alias("row")), "entities")
+    rows = stage(each.select("*", F.array_sort(F.concat(*kinds)).alias("base"), F.unhex(F.sha2("text", 256)).alias("digest")), "entities")
 
-    # Written first: Spark then knows the size of what repeats, and shuffles whole texts only if it is much.
-    copies = stage(rows.groupBy("digest").agg(F.count("*").alias("n"), F.min("row").alias("first")), "copies")
-    repeated = stage(copies.filter("n > 1").select("digest", "first"), "repeated")
-    texts = rows.join(repeated, "digest", "left").filter("first is null or first = row").select("digest", "text", "base")
+    # The one step that moves whole texts; copies are left out before the shuffle already.
+    texts = stage(rows.select("digest", "text", "base").dropDuplicates(["digest"]), "texts")
 
-    words = stage(revealing_words(texts, copies.count()), "revealing")
+    words = stage(revealing_words(texts, texts.count()), "revealing")
     held = texts.select("digest", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(words, "word")
     kind = F.when(F.col("share") >= REMOVE, "removed").otherwise("general")
     listed = stage(held.groupBy("digest").agg(*[
