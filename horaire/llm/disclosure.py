@@ -109,20 +109,18 @@ def redact(text: Column, spans: Column, put: Callable[[Column], Column] = lambda
 def revealing_words(texts: DataFrame, size: int) -> DataFrame:
     """``word, share``: words that reveal an entity, and how much of its information.
 
-    ``texts``: ``digest, text, base``, each of ``size`` different texts once. All counts are of such
-    texts, so copies add nothing; words inside of entities don't count. The share is the pointwise
+    ``texts``: ``digest, words, values``, each of ``size`` different texts once, with its different words
+    outside of entities and its different entities. All counts are of such texts, so copies add nothing. The share is the pointwise
     mutual information of word and entity over the entity's own information.
     """
-    words = F.array_distinct(F.filter(_words(redact(F.col("text"), F.col("base"), lambda kind: F.lit(" "))), lambda w: w != ""))
-    held = texts.filter(F.size("base") > 0)
-    named = stage(held.select("digest", F.explode(F.array_distinct(F.transform("base", lambda s: F.lower(s["value"])))).alias("entity")), "named")
+    named = stage(texts.select("digest", F.explode("values").alias("entity")), "named")
     # A word meets an entity in no more texts than the entity has: rare entities need no pairs.
     entity = stage(named.groupBy("entity").agg(F.count("*").alias("held")).filter(F.col("held") >= LEAST_TEXTS), "entities")
     common = stage(named.join(entity, "entity").groupBy("digest").agg(F.collect_list("entity").alias("entities")), "common")
-    near = held.join(common, "digest").select("entities", F.explode(words).alias("word")).select("word", F.explode("entities").alias("entity"))
+    near = texts.filter(F.size("values") > 0).join(common, "digest").select("entities", F.explode("words").alias("word")).select("word", F.explode("entities").alias("entity"))
     met = stage(near.groupBy("entity", "word").agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST_TEXTS), "met")
     # Counting comes before the join, so that only counts are shuffled.
-    spread = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    spread = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     known = -F.log(F.col("held") / F.lit(max(size, 2) + 1))
     given = -F.log(F.col("together") / F.col("texts"))
     judged = met.join(entity, "entity").join(spread, "word").select("word", (1 - given / known).alias("share"))
@@ -137,16 +135,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``general`` or ``removed``, that don't overlap them. Null counts as the empty text. Other columns
     are ignored.
     """
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     kinds = list(PATTERNS)
-    each = own.select("doc_id", "text", *[entities(F.col("text"), k).alias(k) for k in kinds])
-    rows = stage(each.select("*", F.array_sort(F.concat(*kinds)).alias("base"), F.unhex(F.sha2("text", 256)).alias("digest")), "entities")
 
-    # The one step that moves whole texts; copies are left out before the shuffle already.
-    texts = stage(rows.select("digest", "text", "base").dropDuplicates(["digest"]), "texts")
+    def with_entities(rows: DataFrame) -> DataFrame:
+        return rows.select("*", *[entities(F.col("text"), k).alias(k) for k in kinds]).select("*", F.array_sort(F.concat(*kinds)).alias("base"))
+
+    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    own = own.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rows = with_entities(own)
+
+    # The one step that moves whole texts. Copies are left out before the shuffle already, and only words are written.
+    outside = redact(F.col("text"), F.col("base"), lambda kind: F.lit(" "))
+    texts = stage(with_entities(own.select("digest", "text").dropDuplicates(["digest"])).select(
+        "digest", F.array_distinct(F.filter(_words(outside), lambda w: w != "")).alias("words"),
+        F.array_distinct(F.transform("base", lambda s: F.lower(s["value"]))).alias("values")), "texts")
 
     words = stage(revealing_words(texts, texts.count()), "revealing")
-    held = texts.select("digest", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(words, "word")
+    held = texts.select("digest", F.explode("words").alias("word")).join(words, "word")
     kind = F.when(F.col("share") >= REMOVE, "removed").otherwise("general")
     listed = stage(held.groupBy("digest").agg(*[
         F.array_join(F.array_sort(F.collect_set(F.when(kind == k, F.col("word")))), "|").alias(k) for k in WORD_KINDS]), "listed")
