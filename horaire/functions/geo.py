@@ -204,9 +204,9 @@ def wgs84_to_lambert(
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = 6371008.8) -> Column:
-    """Great-circle distance in metres between two points given in degrees."""
+    """Great-circle distance in metres between two points given in degrees; NULL if a coordinate is."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
