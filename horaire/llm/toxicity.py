@@ -2,8 +2,8 @@
 
 Texts are TF-IDF vectors over all terms of the examples: whole words and word beginnings. The
 better a term tells the labels apart, the more it weighs; none is left out for that. The exact nearest examples by cosine come from an inverted index
-whose postings lie in blocks. The largest weight of a term in a block bounds what any
-example there can reach, so most blocks are never opened. Neighbours vote by similarity, and
+whose postings lie in blocks of similar examples. The largest weight of a term in a block bounds what any
+example there can reach, so blocks that can't hold a neighbour are never opened. Neighbours vote by similarity, and
 the votes that the examples get from each other turn into calibrated scores.
 """
 
@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,12 @@ LEAST_EXAMPLES = 3
 NEIGHBOURS = 15
 #: Examples in one block of postings.
 BLOCK = 64
+#: A term is frequent if more than this share of the examples has it.
+FREQUENT = 0.08
+#: Blocks opened before any can be passed over.
+OPENED_FIRST = 8
+#: Longer words are looked up anew in each text, so that memory stays bounded.
+LONGEST_REMEMBERED = 64
 THRESHOLD = 0.3
 #: Lengths of the word beginnings that count as terms, besides the words.
 BEGINNINGS = (4, 5, 6)
@@ -42,26 +49,36 @@ def word_terms(word: str) -> tuple[str, ...]:
     return (word, *(f"{word[:n]}-" for n in BEGINNINGS if len(word) > n)) if word else ()
 
 
+class WordTerms(dict):
+    """The terms of words, or their numbers in a vocabulary; short words are remembered for the next text."""
+
+    def __init__(self, terms: dict[str, int] | None = None):
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, word: str) -> tuple:
+        found = word_terms(word)
+        if self.terms is not None:
+            found = tuple(self.terms[t] for t in found if t in self.terms)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= 300_000:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class TermCounts:
-    """Counts the terms of texts that are in the vocabulary."""
-
-    def __init__(self, terms: dict[str, int] | None):
-        self.terms, self.known = terms, {}
-
-    def __call__(self, text: str | None) -> Counter:
-        out: Counter = Counter()
-        for word, n in Counter((text or "").lower().split()).items():
-            found = self.known.get(word)
-            if found is None:
-                found = word_terms(word)
-                if self.terms is not None:
-                    found = tuple(self.terms[t] for t in found if t in self.terms)
-                if len(self.known) >= 500_000:
-                    self.known.clear()
-                self.known[word] = found
-            for term in found:
-                out[term] += n
-        return out
+    """Counts the terms of texts that are in the vocabulary: their numbers, rising, and how often each occurs."""
+
+    def __init__(self, terms: dict[str, int]):
+        self.known = WordTerms(terms)
+
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        words = Counter((text or "").lower().split())
+        found = [self.known[w] for w in words]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        at, of = np.unique(np.fromiter(chain.from_iterable(found), np.int64, size.sum()), return_inverse=True)
+        return at, np.bincount(of, np.repeat(np.fromiter(words.values(), float, len(words)), size), len(at))
 
 
 def spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,18 +88,39 @@ def spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(of)) + (start - np.cumsum(size) + size)[of], of
 
 
+def alike(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``rows`` in an order that puts similar vectors in the same block: halved between two distant ones, again and again."""
+    if len(rows) <= BLOCK:
+        return rows
+    own = vectors[rows]
+    one = own[np.argmin(own @ own[0])]
+    other = own[np.argmin(own @ one)]
+    rows = rows[np.argsort(own @ (one - other), kind="stable")]
+    half = BLOCK * -(-len(rows) // (2 * BLOCK))
+    return np.concatenate([alike(vectors, rows[:half]), alike(vectors, rows[half:])])
+
+
 class Postings:
-    """Weights of terms in examples, by term. Those of one term in one block of examples are a cell with a largest weight."""
+    """Weights of terms in examples, by term. Similar examples share a block.
+
+    A rare term lists its examples. A frequent one has its weights written out, block by block, and its largest in
+    each: with these, whole blocks can be passed over.
+    """
 
     def __init__(self, term: np.ndarray, example: np.ndarray, weight: np.ndarray, terms: int, examples: int):
-        order = np.lexsort((example, term))
-        term, self.example, self.weight = term[order], example[order].astype(np.int32), weight[order].astype(np.float32)
+        frequent = np.bincount(term, minlength=terms) > FREQUENT * examples
         self.blocks = max(1, -(-examples // BLOCK))
-        cell, first = np.unique(term.astype(np.int64) * self.blocks + self.example // BLOCK, return_index=True)
-        self.cells = np.searchsorted(cell, np.arange(terms + 1) * self.blocks)
-        self.block = (cell % self.blocks).astype(np.int32)
-        self.most = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0, np.float32)
-        self.first = np.append(first, len(term))
+        self.slot = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
+        own = frequent[term]
+        full = np.zeros((self.blocks * BLOCK, int(frequent.sum())), np.float32)
+        full[example[own], self.slot[term[own]]] = weight[own]
+        self.example = alike(full, np.arange(self.blocks * BLOCK))
+        self.full = np.ascontiguousarray(full[self.example].reshape(self.blocks, BLOCK, -1).transpose(0, 2, 1))
+        self.most = self.full.max(axis=2)
+        place = np.argsort(self.example)[example[~own]]
+        order = np.lexsort((place, term[~own]))
+        self.place, self.weight = place[order].astype(np.int32), weight[~own][order].astype(np.float32)
+        self.first = np.searchsorted(term[~own][order], np.arange(terms + 1))
 
 
 @dataclass
@@ -98,44 +136,45 @@ class ExampleIndex:
     chance: np.ndarray
     base: float
 
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, counts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights of length 1; a logarithm damps repeated terms."""
-        at, n = np.fromiter(counts.keys(), np.int64, len(counts)), np.fromiter(counts.values(), float, len(counts))
-        order = np.argsort(at)
-        at, w = at[order], (1 + np.log(n[order])) * self.weight[at[order]]
+        at, n = counts
+        w = (1 + np.log(n)) * self.weight[at]
         return at, w / (np.sqrt(w @ w) or 1.0)
 
     def nearest(self, at: np.ndarray, w: np.ndarray, k: int, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The exact ``k`` nearest examples with a cosine above 0, ties to the first; ``leave`` is left out."""
+        """The exact ``k`` nearest examples with a cosine above 0; ``leave`` is left out.
+
+        Cosines that agree in six decimals are ties, which go to the first example.
+        """
         p = self.postings
-        cell, of = spans(p.cells[at], p.cells[at + 1])
-        block, w = p.block[cell], w[of]
-        reach = np.bincount(block, w * p.most[cell], p.blocks)
+        slot = p.slot[at]
+        rare = slot < 0
+        posting, of = spans(p.first[at[rare]], p.first[at[rare] + 1])
+        part = np.bincount(p.place[posting], w[rare][of] * p.weight[posting], p.blocks * BLOCK).reshape(p.blocks, BLOCK)
+        slot, w = slot[~rare], w[~rare].astype(np.float32)
+        reach = part.max(axis=1) + p.most[:, slot] @ w
         order = np.argsort(-reach, kind="stable")
-        found, near = np.zeros(0, np.int64), np.zeros(0)
-        done, step = 0, 4
-        while done < p.blocks and reach[order[done]] > 0 and (len(near) < k or reach[order[done]] >= near[-1] - 1e-6):
-            opened = np.zeros(p.blocks, bool)
-            opened[order[done:done + step]] = True
-            own = np.flatnonzero(opened[block])
-            posting, of = spans(p.first[cell[own]], p.first[cell[own] + 1])
-            cos = np.bincount(p.example[posting], w[own][of] * p.weight[posting])
-            hit = np.flatnonzero(cos > 0)
-            hit = hit[hit != leave]
-            if len(near) == k:
-                hit = hit[cos[hit] >= near[-1] - 1e-6]
-            found, near = np.concatenate([found, hit]), np.concatenate([near, cos[hit]])
-            best = np.lexsort((found, -near.round(9)))[:k]
-            found, near = found[best], near[best]
-            done, step = done + step, 2 * step
-        return found, near
+        cos, least = np.zeros((p.blocks, BLOCK)), 0.0
+        # The blocks that promise most set the bar for all others.
+        for blocks in (order[:OPENED_FIRST], order[OPENED_FIRST:]):
+            blocks = blocks[reach[blocks] >= least - 2e-6]
+            cos[blocks] = part[blocks] + w @ p.full[blocks[:, None], slot]
+            if leave >= 0:
+                cos.ravel()[p.example == leave] = 0.0
+            if cos.size > k:
+                least = np.partition(cos, -k, axis=None)[-k]
+        place = np.flatnonzero((cos.ravel() > 0) & (cos.ravel() >= least - 2e-6))
+        found, near = p.example[place], cos.ravel()[place]
+        best = np.lexsort((found, -near.round(6)))[:k]
+        return found[best], near[best]
 
     def vote(self, at: np.ndarray, w: np.ndarray, leave: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
         """Share of toxic among the neighbours by similarity; -1 if the text is near no example."""
         found, near = self.nearest(at, w, NEIGHBOURS, leave)
         return (float(near @ self.toxic[found] / near.sum()) if len(found) else -1.0), found, near
 
-    def score(self, counts: Counter) -> tuple[float, list[int], list[float]]:
+    def score(self, counts: tuple[np.ndarray, np.ndarray]) -> tuple[float, list[int], list[float]]:
         """Chance that a text is toxic, and the ids and similarities of its three nearest examples."""
         vote, found, near = self.vote(*self.vector(counts))
         chance = self.base if vote < 0 else float(np.interp(vote, self.votes, self.chance))
@@ -161,10 +200,10 @@ def pick_terms(examples: DataFrame) -> dict[str, float]:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, has, toxic = TermCounts(None), Counter(), Counter()
+        known, has, toxic = WordTerms(), Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"]):
-                terms = counter(text).keys()
+                terms = set(chain.from_iterable(known[w] for w in set((text or "").lower().split())))
                 has.update(terms)
                 if label:
                     toxic.update(terms)
@@ -194,25 +233,25 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
         for batch in batches:
             found = [counter(t) for t in batch["text"]]
             yield batch[["doc_id", "toxic"]].assign(
-                terms=[np.array(list(c), np.int32).tobytes() for c in found], counts=[np.array(list(c.values()), np.int32).tobytes() for c in found])
+                terms=[at.astype(np.int32).tobytes() for at, _ in found], counts=[n.astype(np.int32).tobytes() for _, n in found])
 
     rows = examples.mapInPandas(count, "doc_id long, toxic int, terms binary, counts binary").collect()
     rows.sort(key=lambda r: r["doc_id"])
     toxic = np.array([r["toxic"] for r in rows], float)
 
     def occur(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter, n, seen = TermCounts(terms), 0, np.zeros(len(terms), np.int64)
+        known, n, seen = WordTerms(terms), 0, np.zeros(len(terms), np.int64)
         for batch in batches:
             n += len(batch)
             for text in batch["text"]:
-                seen[list(counter(text))] += 1
+                seen[list(set(chain.from_iterable(known[w] for w in set((text or "").lower().split()))))] += 1
         yield pd.DataFrame({"term": np.append(np.flatnonzero(seen), -1), "n": np.append(seen[seen > 0], n)})
 
     known = {r["term"]: r["n"] for r in own.mapInPandas(occur, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     idf = np.array([np.log((known.get(-1, 0) + 1) / (known.get(i, 0) + 1)) for i in range(len(terms))])
     index = ExampleIndex(terms, idf * np.array(list(tells.values())), np.array([r["doc_id"] for r in rows], np.int64), toxic,
                          Postings(*np.zeros((3, 0), int), len(terms), len(rows)), np.array([0.0, 1.0]), np.array([0.0, 1.0]), 0.0)
-    vectors = [index.vector(dict(zip(*(np.frombuffer(r[c], np.int32).tolist() for c in ("terms", "counts"))))) for r in rows]
+    vectors = [index.vector(tuple(np.frombuffer(r[c], np.int32) for c in ("terms", "counts"))) for r in rows]
     if vectors:
         example = np.repeat(np.arange(len(rows)), [len(at) for at, _ in vectors])
         index.postings = Postings(np.concatenate([at for at, _ in vectors]), example, np.concatenate([w for _, w in vectors]), len(terms), len(rows))

@@ -55,18 +55,23 @@ def test_rare_insults_are_found(spark):
     assert index.nearest(*alone, 1)[1][0] > 1.5 * index.nearest(*amid, 1)[1][0]
 
 
-def test_block_bounds_find_the_exact_nearest(spark):
+@pytest.mark.parametrize("shares", [(0.2, 0.2), (0.03, 0.03), (0.3, 0.02)])
+def test_block_bounds_find_the_exact_nearest(shares):
+    """Terms that are frequent in the examples, rare, or both in turn."""
     import numpy as np
 
     rng = np.random.default_rng(1)
-    weights = np.where(rng.random((30, 256)) < 0.2, rng.random((30, 256)), 0).astype(np.float32)
+    share = np.resize(shares, (30, 1))
+    weights = np.where(rng.random((30, 1000)) < share, rng.random((30, 1000)), 0).astype(np.float32)
     term, example = np.nonzero(weights)
-    postings = toxicity.Postings(term, example, weights[term, example], 30, 256)
-    index = toxicity.ExampleIndex({}, np.ones(30), np.arange(256), np.zeros(256), postings, np.zeros(1), np.zeros(1), 0.0)
+    postings = toxicity.Postings(term, example, weights[term, example], 30, 1000)
+    index = toxicity.ExampleIndex({}, np.ones(30), np.arange(1000), np.zeros(1000), postings, np.zeros(1), np.zeros(1), 0.0)
     at, w = np.array([2, 7, 19]), np.array([0.5, 0.6, 0.4])
     cos = w @ weights[at]
     found, near = index.nearest(at, w, 10)
-    assert found.tolist() == np.lexsort((np.arange(256), -cos.round(9)))[:10].tolist()
+    assert found.tolist() == np.lexsort((np.arange(1000), -cos.round(6)))[:10].tolist()
+    without, _ = index.nearest(at, w, 10, leave=int(found[0]))
+    assert without.tolist()[:9] == found.tolist()[1:]
 
 
 def test_targets_share_out_what_capped_sources_leave():
