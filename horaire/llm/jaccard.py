@@ -9,8 +9,8 @@ is replicated to. Regions that overlap form families, most of them tiny.
 
 Then each family is joined by documents as pivots. A pivot settles all documents within the
 radius. By the triangle inequality only documents near the border between two pivots' regions can
-still have links across it, and only these are compared, until the regions have grown
-together or no pair is left.
+still have links across it, and only these are compared. Many documents are compared at once, as
+a family may hold thousands of copies that differ too much to settle each other.
 
 A family too large for one task is divided the same way on the cluster. Some of its documents
 are pivots, and what lies within the radius of one is settled. Documents near a border are
@@ -20,6 +20,8 @@ blocks of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -36,6 +38,10 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
 #: Shingles that one task compares with each other, and pivots of a family that has more.
 TASK_SHINGLES, PIVOTS = 2_000_000, 16
+#: A shingle is frequent in a family if more than one set in this many has it.
+FREQUENT_SHARE = 8
+#: Pairs of sets, and of their common rare shingles, that are counted at once.
+BLOCK_COUNTS = 4_000_000
 #: Counting needs no more than these bits of a hash; a clash only makes a region larger.
 _COUNTED = np.uint64(0xFFFFFFFFFFFF0000)
 
@@ -54,60 +60,74 @@ def linked(common: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
     return 100 * common >= LEAST_PERCENT * (size + sizes - common)
 
 
-def join_family(sets: list[np.ndarray]) -> np.ndarray:
-    """For each of the (non-empty) sets, the first set that links lead to."""
-    sizes = np.array([len(s) for s in sets])
-    starts = np.append(0, np.cumsum(sizes))
+def overlaps(sets: list[np.ndarray]) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+    """A function that counts what given sets (by position) share with every other set, and its cost for each set.
+
+    Shingles of many sets are counted by a matrix product, all others through lists of the sets that have them.
+    """
+    n, sizes = len(sets), np.array([len(s) for s in sets])
     items = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    marked = np.zeros(items.max() + 1, bool)
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    def unite(i: int, others: np.ndarray) -> None:
-        for j in others.tolist():
-            a, b = find(i), find(j)
-            root[max(a, b)] = min(a, b)
-
-    def common(i: int, own: np.ndarray, at: np.ndarray) -> np.ndarray:
-        mine = items[starts[i]:starts[i + 1]]
-        marked[mine] = True
-        out = np.add.reduceat(marked[own], at, dtype=np.int64)
-        marked[mine] = False
+    owner, times = np.repeat(np.arange(n), sizes), np.bincount(items)
+    frequent = (times > 1) & (times * FREQUENT_SHARE > n)
+    at = frequent[items]
+    matrix = np.zeros((n, np.count_nonzero(frequent)), np.float32)
+    matrix[owner[at], (np.cumsum(frequent) - 1)[items[at]]] = 1
+
+    rare = ~at & (times[items] > 1)
+    items, owner = items[rare], owner[rare]
+    having = owner[np.argsort(items, kind="stable")]
+    times = np.where(frequent, 0, times) * (times > 1)
+    first, starts = np.cumsum(times) - times, np.searchsorted(owner, np.arange(n + 1))
+
+    def count(rows: np.ndarray) -> np.ndarray:
+        out = (matrix[rows] @ matrix.T).astype(np.int64)
+        if len(items):
+            own = np.concatenate([items[starts[r]:starts[r + 1]] for r in rows])
+            met = times[own]
+            line = np.repeat(np.repeat(np.arange(len(rows)), starts[rows + 1] - starts[rows]), met)
+            place = np.arange(met.sum()) + np.repeat(first[own] - np.cumsum(met) + met, met)
+            out += np.bincount(line * n + having[place], minlength=out.size).reshape(out.shape)
         return out
 
-    radius = 1 - LEAST_PERCENT / 100
-    pivot_of = np.full(len(sets), -1)
-    pivots: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # for each, what lies within three radii, and within two
-    for p in range(len(sets)):
-        if pivot_of[p] >= 0:
-            continue
-        both = common(p, items, starts[:-1])
-        near = linked(both, sizes[p], sizes)
-        unite(p, np.flatnonzero(near))
-        pivot_of[near & (pivot_of < 0)] = p
-        distance = 1 - both / (sizes[p] + sizes - both)
-        pivots[p] = np.flatnonzero(distance <= 3 * radius + 1e-9), np.flatnonzero(distance <= 2 * radius + 1e-9)
-    inside = {p: np.flatnonzero(pivot_of == p) for p in pivots}
-    for p, (around, _) in pivots.items():
-        for q in around.tolist():
-            if q <= p or q not in pivots or find(p) == find(q):
-                continue
-            border = lambda a, b: np.intersect1d(inside[a], pivots[b][1], assume_unique=True)
-            ours, theirs = border(p, q), border(q, p)
-            if not len(ours) or not len(theirs):
-                continue
-            own = np.concatenate([items[starts[x]:starts[x + 1]] for x in theirs])
-            at = np.append(0, np.cumsum(sizes[theirs]))[:-1]
-            for x in ours.tolist():
-                unite(x, theirs[linked(common(x, own, at), sizes[x], sizes[theirs])])
-                if find(p) == find(q):
-                    break
-    return np.array([find(i) for i in range(len(sets))])
+    return count, n + np.bincount(owner, times[items], n).astype(np.int64)
+
+
+def join_family(sets: list[np.ndarray]) -> np.ndarray:
+    """For each of the (non-empty) sets, the first set that links lead to.
+
+    Pivots are compared with all sets until each set lies within the radius of one. Of the others, only
+    those at most twice as far from a further pivot can have links that no pivot shows.
+    """
+    sizes = np.array([len(s) for s in sets])
+    count, cost = overlaps(sets)
+    root = np.arange(len(sets))
+    settled, border, compared = (np.zeros(len(sets), bool) for _ in range(3))
+
+    def compare(rows: np.ndarray) -> None:
+        blocks = np.cumsum(cost[rows]) // BLOCK_COUNTS
+        for block in np.split(rows, np.flatnonzero(np.diff(blocks)) + 1):
+            common = count(block)
+            near = linked(common, sizes[block][:, None], sizes)
+            near[np.arange(len(block)), block] = True
+            for row in near:
+                met = root[row]
+                if met.min() != met.max():
+                    joined = np.zeros(len(sets), bool)
+                    joined[met] = True
+                    root[joined[root]] = met.min()
+            # Twice the radius, in whole percent.
+            around = 100 * common >= (2 * LEAST_PERCENT - 100) * (sizes[block][:, None] + sizes - common)
+            settled[near.any(axis=0)] = True
+            border[(around & ~near).any(axis=0)] = True
+            compared[block] = True
+
+    pivots = 1
+    while len(left := np.flatnonzero(~settled)):
+        compare(left[:pivots])
+        pivots *= 2
+    if len(left := np.flatnonzero(border & ~compared)):
+        compare(left)
+    return root
 
 
 def link_group(table: pa.Table) -> pa.Table:

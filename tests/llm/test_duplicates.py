@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from horaire.llm import exact_dedup, jaccard, repeats
@@ -100,3 +101,23 @@ def test_a_repeated_id_may_have_a_text_without_words(docs):
     rows = [(1, text), (1, " \n"), (1, None), (2, text + " more"), (2**63 - 1, text)]
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs(rows)).collect()}
     assert {(1, 26, 1), (2, 27, 1), (2**63 - 1, 26, 1)} <= got and {n for i, n, _ in got if i == 1} == {0, 26}
+
+
+def test_unlike_copies_of_one_text_are_compared_in_blocks(monkeypatch):
+    """Made-up sets: copies of one base of which up to 30 % changed, so that most settle few others."""
+    rng = np.random.default_rng(1)
+    sets = []
+    for i in range(300):
+        kept = rng.random(200) >= rng.uniform(0, 0.3)
+        sets.append(np.append(np.arange(200)[kept], 1000 * (i + 1) + np.arange(200)[~kept]).astype(np.uint64))
+    root = list(range(len(sets)))
+    plain = [set(s.tolist()) for s in sets]
+    for i, a in enumerate(plain):
+        for j, b in enumerate(plain[:i]):
+            if root[i] != root[j] and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    blocks, linked = [], jaccard.linked
+    monkeypatch.setattr(jaccard, "linked", lambda *sizes: blocks.append(1) or linked(*sizes))
+    assert jaccard.join_family(sets).tolist() == root
+    assert len(set(root)) > 50 and len(blocks) < 20
