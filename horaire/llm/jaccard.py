@@ -13,9 +13,8 @@ still have links across it, and only these are compared. Many documents are comp
 a family may hold thousands of copies that differ too much to settle each other.
 
 A family too large for one task is divided the same way on the cluster. Some of its documents
-are pivots, and what lies within the radius of one is settled. Documents near a border are
-compared with the region across it, and documents far from all pivots with each other, in
-blocks of bounded size.
+are pivots, and what lies within the radius of one is settled. Documents on both sides of a border
+and those far from all pivots are compared with each other, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horaire.llm.grams import answers_of, ask_corpus, gram_hashes, look_up, rows_at, texts_of, with_chunk, word_hashes
@@ -145,7 +144,7 @@ def settle(table: pa.Table, pivots: pa.Table) -> pa.Table:
     ids = pivots["doc_id"].to_numpy()
     inside, border = np.zeros((len(sets), len(ids)), bool), np.zeros((len(sets), len(ids)), bool)
     for p, own in enumerate(shingle_sets(texts_of(pivots))):
-        common = np.add.reduceat(np.isin(items, own), starts, dtype=np.int64)
+        common = np.add.reduceat(own[np.minimum(np.searchsorted(own, items), len(own) - 1)] == items, starts, dtype=np.int64)
         inside[:, p] = linked(common, len(own), sizes)
         distance = 1 - common / (len(own) + sizes - common)
         border[:, p] = ~inside[:, p] & (distance <= 2 * (1 - LEAST_PERCENT / 100) + 1e-9)
@@ -169,29 +168,20 @@ def join_large_families(texts: DataFrame, task_shingles: int) -> DataFrame:
     regions = stage(connected_components(ties.select("family", F.col("dst").alias("node")), ties, "family").select(
         F.col("node").alias("pivot"), F.col("component").alias("region")), "regions")
     homes = regions.select(F.col("pivot").alias("home"), F.col("region").alias("own_region"))
-    across = stage(around.select("doc_id", "n_shingles", "home", F.explode("border").alias("pivot")).join(regions, "pivot").join(
-        homes, "home", "left").filter(~F.col("region").eqNullSafe(F.col("own_region"))).select("pivot", "doc_id", "n_shingles"), "across")
-
-    def side(rows: DataFrame, far: bool, unit: str, left: bool) -> DataFrame:
-        return rows.select(F.lit(far).alias("far"), F.col(unit).alias("unit"), F.lit(left).alias("left"), "doc_id", "n_shingles")
-
-    far = around.filter("home is null")
-    sides = side(across, False, "pivot", False).union(
-        side(around.join(across.select(F.col("pivot").alias("home")).distinct(), "home", "left_semi"), False, "home", True)).union(
-        side(far, True, "family", True)).union(side(far, True, "family", False))
-
-    def slices(left: bool) -> Column:
-        return F.greatest(F.lit(1).cast("long"), F.ceil(F.sum(F.when(F.col("left") == left, F.col("n_shingles"))) / task_shingles))
-
-    cuts = sides.groupBy("far", "unit").agg(slices(True).alias("rows"), slices(False).alias("columns"))
-    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("left"), F.col("rows")).otherwise(F.col("columns")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("left"), F.col("columns")).otherwise(F.col("rows")) - 1))
-    blocks = sides.join(cuts, ["far", "unit"]).withColumn("own", own).withColumn("other", other).select(
-        "far", "unit", "doc_id", F.when(F.col("left"), F.col("own")).otherwise(F.col("other")).alias("row"),
-        F.when(F.col("left"), F.col("other")).otherwise(F.col("own")).alias("column"))
-    # Far documents are on both sides, so half of their blocks say it all.
-    blocks = blocks.filter("not far or row <= column").distinct()
-    found = blocks.join(dealt.select("doc_id", "text"), "doc_id").groupBy("far", "unit", "row", "column").applyInArrow(
+    across = stage(around.select("doc_id", "home", F.explode("border").alias("pivot")).join(regions, "pivot").join(
+        homes, "home", "left").filter(~F.col("region").eqNullSafe(F.col("own_region"))).select("pivot", "doc_id"), "across")
+
+    # Each document that may have more links is compared once with all others of its family.
+    near = across.select("doc_id").union(
+        around.join(across.select(F.col("pivot").alias("home")).distinct(), "home", "left_semi").select("doc_id")).union(
+        around.filter("home is null").select("doc_id")).distinct()
+    open_ends = stage(around.join(near, "doc_id").select("family", "doc_id", "n_shingles"), "open-ends")
+    cuts = open_ends.groupBy("family").agg(F.ceil(F.sum("n_shingles") / task_shingles).alias("cuts"))
+    # A block holds two slices and so every pair within each of them, too.
+    blocks = open_ends.join(cuts, "family").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("cuts"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1))).filter("own != other or cuts = 1").select(
+        "family", "doc_id", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
+    found = blocks.join(dealt.select("doc_id", "text"), "doc_id").groupBy("family", "row", "column").applyInArrow(
         link_group, "member long, component long")
 
     links = stage(found.union(around.select("doc_id", F.explode("inside"))).select(
