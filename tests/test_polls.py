@@ -97,3 +97,20 @@ def test_a_line_break_inside_date_time_or_key_breaks_the_rule(spark):
     texts = ["2017-11-30\n;06:00;138_1;x", "2017-11-30;06:00\n;138_1;x", "2017-11-30;06:00;138_1\n;x", "2017-11-30;06:00;138_1;x\n"]
     df = spark.createDataFrame([(i, None, None, t) for i, t in enumerate(texts)], "poll_id long, route_code string, received_at timestamp_ntz, text string")
     assert [r.poll_id for r in polls.poll_records(df).collect()] == [3]
+
+
+def test_second_vehicles_are_left_out_before_decoding(spark):
+    lines = _lines(spark, ["2017-11-30;08:00;138_7;null null A 201711300804 4 mn | null null A 201711300815 15 mn |"])
+    first = polls.actual_timetable(lines).where("not next and arrival_time is not null")
+    plan = first._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    decoding = [i for i, step in enumerate(plan) if "regexp_replace(token" in step]
+    leaving_out = [i for i, step in enumerate(plan) if "Filter" in step and "% 2)" in step]
+    assert decoding and leaving_out and max(decoding) < min(leaving_out)  # steps are listed from the last to the first
+    assert [r.arrival_time for r in first.collect()] == [T(2017, 11, 30, 8, 4)]
+
+
+def test_stamps_with_numbers_of_unusual_length(spark):
+    texts = ["2017-011-30;8:0;138;", "2017-11-31;08:00;138;", "2017-11-30;08:00:00;138;", "2017-11-30;08:00;138", "17-11-30;08:00;138;"]
+    got = {r.poll_id: (r.stamp, r.reason) for r in polls.classify_lines(_lines(spark, texts)).collect()}
+    assert got == {
+        0: (T(2017, 11, 30, 8, 0), None), 1: (None, "bad_date"), 2: (None, "bad_shape"), 3: (None, "bad_shape"), 4: (T(17, 11, 30, 8, 0), None)}

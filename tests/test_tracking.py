@@ -3,7 +3,10 @@
 import datetime as dt
 import random
 
+import pytest
+
 from horaire.operators import adherence, passages
+from horaire.plans import tracking
 
 T = dt.datetime
 SCHEMA = ("stamp timestamp_ntz, line int, stop int, direction string, arrival_time timestamp_ntz, "
@@ -127,3 +130,9 @@ def test_trajectories_follow_kept_legs(spark):
     run = runs[(10, 2)]
     assert (run.end_stop, run.end_passage, run.n_stops) == (13, 1, 4)
     assert run.start_time == at(1) and run.end_time == at(9)
+
+
+@pytest.mark.parametrize("job", [tracking.stop_adherence])
+def test_poll_log_is_parsed_once(spark, sf_tiny, job):
+    # The result comes from stored passages, so using them several times doesn't parse the log again.
+    assert not [f for f in job(spark, sf_tiny).inputFiles() if "poll_lines" in f]
