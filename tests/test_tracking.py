@@ -132,7 +132,8 @@ def test_trajectories_follow_kept_legs(spark):
     assert run.start_time == at(1) and run.end_time == at(9)
 
 
-@pytest.mark.parametrize("job", [tracking.stop_adherence, tracking.vehicle_trajectories, tracking.observed_run_times, tracking.connection_reliability])
+@pytest.mark.parametrize("job", [
+    tracking.stop_adherence, tracking.vehicle_trajectories, tracking.observed_run_times, tracking.connection_reliability, tracking.arrival_error_model])
 def test_poll_log_is_parsed_once(spark, sf_tiny, job):
     # The result comes from stored passages, so using them several times doesn't parse the log again.
     assert not [f for f in job(spark, sf_tiny).inputFiles() if "poll_lines" in f]
