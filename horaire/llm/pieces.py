@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding for models of the merge (BPE) type.
 
-The merges of a text are found without merging it. An Aho-Corasick automaton gives the
-longest piece at every position. A piece may follow another if merging the text of both
+The new words of many texts are merged together, each in its own order: every round merges the best pair of
+each word. The rounds grow with the length, so the merges of a long word are found without merging it. An
+Aho-Corasick automaton gives the longest piece at every position. A piece may follow another if merging the text of both
 gives just these two again. Where no piece can follow, the last one is shortened, and a
 bitfield keeps the positions from which no valid rest exists. A word is encoded once and then
 remembered.
@@ -12,10 +13,12 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,10 @@ SPACE = "▁"
 REMEMBERED_BYTES = 100 << 20
 #: Letters of the longest word that is remembered; longer ones hardly recur.
 LONGEST_KEPT = 200
+#: Letters of the longest word that is merged together with others.
+LONGEST_TOGETHER = 40
+#: Texts whose new words are merged together.
+TEXTS_TOGETHER = 200
 
 
 class _Words(dict):
@@ -45,6 +52,74 @@ class _Words(dict):
         return value
 
 
+class _Merges:
+    """Merges many words at once.
+
+    ``ids`` and ``score`` are those of the pieces; ``spell`` gives the ids of a letter without a piece.
+    """
+
+    NONE = 1 << 30
+
+    def __init__(self, ids: dict[str, int], score: dict[str, float], spell: Callable[[str], list[int]]):
+        self.size, self.spell = max(ids.values(), default=0) + 1, spell
+        # A letter without a piece counts below 0. It merges with nothing, unless a longer piece holds it.
+        self.letter = -1 - np.arange(0x110000, dtype=np.int32)
+        for letter in set(chain.from_iterable(ids)):
+            self.letter[ord(letter)] = ids.get(letter, -self.NONE)
+        pairs = [(a * self.size + b, i) for piece, i in ids.items() for n in range(1, len(piece))
+                 if (a := ids.get(piece[:n])) is not None and (b := ids.get(piece[n:])) is not None]
+        pair, into = np.array(sorted(pairs) or [(-1, 0)], np.int64).T
+        self.pair, self.into = np.ascontiguousarray(pair), into.astype(np.int32)
+        self.rank = np.full(self.size, self.NONE, np.int64)
+        self.rank[list(ids.values())] = np.unique([-score[piece] for piece in ids], return_inverse=True)[1]
+
+    def __call__(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each word with its ids; words are left out if a piece holds one of their letters that is none itself."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        piece = self.letter[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        known = np.minimum.reduceat(piece, np.cumsum(size) - size) > -self.NONE if words else np.zeros(0, bool)
+        piece, size = piece[np.repeat(known, size)], size[known]
+        first = np.cumsum(size) - size
+        ends = np.zeros(len(piece), bool)
+        ends[first + size - 1] = True
+        into, rank = np.zeros(len(piece), np.int32), np.full(len(piece), self.NONE, np.int64)
+
+        def look(at: np.ndarray) -> None:
+            """What the pieces ``at`` and the ones after them merge into."""
+            rank[at] = self.NONE
+            at = at[~ends[at]]
+            at = at[(piece[at] >= 0) & (piece[at + 1] >= 0)]
+            wanted = piece[at].astype(np.int64) * self.size + piece[at + 1]
+            found = np.minimum(np.searchsorted(self.pair, wanted), len(self.pair) - 1)
+            hit = self.pair[found] == wanted
+            at, found = at[hit], found[hit]
+            into[at] = self.into[found]
+            rank[at] = self.rank[into[at]]
+
+        look(np.arange(len(piece)))
+        while len(piece):
+            # The best pair of each word, the leftmost among equals.
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(piece)), first)
+            merged = best >> 32 < self.NONE
+            at = best[merged] & 0xFFFFFFFF
+            if not len(at):
+                break
+            piece[at], ends[at] = into[at], ends[at + 1]
+            left = np.ones(len(piece), bool)
+            left[at + 1] = False
+            piece, ends, into, rank = piece[left], ends[left], into[left], rank[left]
+            first, at = first - np.cumsum(merged) + merged, at - np.arange(len(at))
+            look(at)
+            look(at[(at > 0) & ~ends[at - 1]] - 1)
+        spelt = [self.spell(chr(-1 - letter)) for letter in piece[piece < 0].tolist()]
+        size = np.ones(len(piece), np.int64)
+        size[piece < 0] = [len(ids) for ids in spelt]
+        first, odd, piece = (np.cumsum(size) - size)[first], np.repeat(piece < 0, size), np.repeat(piece, size)
+        piece[odd] = [*chain.from_iterable(spelt)]
+        ids, cuts = piece.tolist(), [*first.tolist(), len(piece)]
+        return zip((w for w, k in zip(words, known.tolist()) if k), (ids[a:b] for a, b in zip(cuts, cuts[1:])))
+
+
 class PieceCodec:
     """Encoder and decoder for a serialised model.
 
@@ -74,10 +149,7 @@ class PieceCodec:
         for byte, i in self.bytes.items():
             self.said[i] = bytes([byte])
         self.end = self.pieces.index("</s>")
-        self.matcher = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.matcher.add_word(piece, (len(piece) - 1, piece))
-        self.matcher.make_automaton()
+        self.merges = _Merges(self.ids, self.score, self.piece_ids)
         self.shorter: dict[str, str | None] = {}
         self.fits = _Words(lambda pair: self.merge(pair[0] + pair[1]) == list(pair), 320)
         self.words = _Words(self.encode_word, 290)
@@ -93,6 +165,14 @@ class PieceCodec:
             f"|{SPACE}*{sign}+(?:(?={SPACE})|{none_of(starts, '?<!')}(?={letter})|$)"
             f"|{SPACE}*[^{SPACE}]+|{SPACE}+", re.S).findall
 
+    @cached_property
+    def matcher(self) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for piece in self.ids:
+            found.add_word(piece, (len(piece) - 1, piece))
+        found.make_automaton()
+        return found
+
     def merge(self, text: str) -> list[str]:
         """Merge neighbours, best score first and leftmost among equals, until no two form a piece."""
         parts: list[str | None] = list(text)
@@ -157,10 +237,25 @@ class PieceCodec:
     def encode_word(self, word: str) -> list[int]:
         return [i for piece in self.segment(word) for i in self.piece_ids(piece)]
 
+    def learn(self, words: Iterable[str]) -> None:
+        """Remember the words that are new and not too long."""
+        if len(self.words) >= self.words.most:
+            self.words.clear()
+        new = set(words).difference(self.words)
+        self.words.update(self.merges([w for w in new if len(w) <= LONGEST_TOGETHER]))
+
+    def encode_all(self, texts: list[str | None]) -> Iterator[list[int]]:
+        """The ids of each text, without start and end."""
+        words = self.words
+        for start in range(0, len(texts), TEXTS_TOGETHER):
+            split = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts[start : start + TEXTS_TOGETHER]]
+            self.learn(chain.from_iterable(split))
+            for found in split:
+                yield [*chain.from_iterable([words[w] for w in found])]
+
     def encode(self, text: str | None) -> list[int]:
         """The ids of a text, without start and end."""
-        words = self.words
-        return [*chain.from_iterable([words[w] for w in self.split(SPACE + text.replace(" ", SPACE))])] if text else []
+        return next(self.encode_all([text]))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``. Start and end say nothing; broken byte sequences give U+FFFD."""
@@ -183,8 +278,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
         numbers = [str(i) for i in range(len(codec.pieces))]
         for part in slices(batches):
             n, written, decoded = [], [], []
-            for text in part["text"].to_pylist():
-                ids = [*codec.encode(text), codec.end]
+            for ids in codec.encode_all(part["text"].to_pylist()):
+                ids.append(codec.end)
                 n.append(len(ids))
                 written.append(" ".join(map(numbers.__getitem__, ids)))
                 decoded.append(codec.decode(ids))

@@ -105,6 +105,20 @@ def test_encoding_equals_the_library(codec):
         assert codec.decode(ids) == library.decode(ids)
 
 
+def test_new_words_of_many_texts_are_merged_together(codec):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_proto=pieces.read_model())
+    rng = random.Random(3)
+    # Made-up words: with rare letters, and some too long to be merged with others.
+    texts = [" ".join("".join(rng.choices("aeinrst.\nß日🙂", k=rng.choice((3, 9, 60)))) for _ in range(5)) for _ in range(2 * pieces.TEXTS_TOGETHER + 1)]
+    alone = []
+    codec.words.clear()
+    codec.words.encode = lambda word: alone.append(word) or codec.encode_word(word)
+    assert list(codec.encode_all([None, *texts])) == [[], *library.encode(texts)]
+    assert alone and min(map(len, alone)) > pieces.LONGEST_TOGETHER
+
+
 def test_encoding_a_table(codec, docs):
     got = {r.doc_id: (r.n_tokens, r.decoded) for r in pieces.encode_texts(docs([(1, None), (2, "Hi  there")]), pieces.read_model()).collect()}
     assert got[1] == (1, "") and got[2][1] == "Hi  there"
