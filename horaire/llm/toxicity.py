@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples, with these as evidence.
 
 Texts are TF-IDF vectors over all terms of the examples: whole words and word beginnings. The
-better a term tells the labels apart, the more it weighs; none is left out for that. The exact nearest examples by cosine come from an inverted index
-whose postings lie in blocks of similar examples. The largest weight of a term in a block bounds what any
-example there can reach, so blocks that can't hold a neighbour are never opened. Neighbours vote by similarity, and
-the votes that the examples get from each other turn into calibrated scores.
+better a term tells the labels apart, the more it weighs; none is left out for that. The exact nearest examples by cosine
+are found for many texts at a time: rare terms are looked up in an inverted index, and frequent ones are a
+matrix of weights, multiplied with all texts at once. Neighbours vote by similarity, and the votes that the examples
+get from each other turn into calibrated scores.
 """
 
 from __future__ import annotations
@@ -29,12 +29,10 @@ EXAMPLES_PER_LABEL = 1_500
 #: Examples that a term must occur in.
 LEAST_EXAMPLES = 3
 NEIGHBOURS = 15
-#: Examples in one block of postings.
-BLOCK = 64
 #: A term is frequent if more than this share of the examples has it.
-FREQUENT = 0.08
-#: Blocks opened before any can be passed over.
-OPENED_FIRST = 8
+FREQUENT = 0.05
+#: Texts that are compared with the examples at a time.
+TEXTS_TOGETHER = 64
 #: Longer words are looked up anew in each text, so that memory stays bounded.
 LONGEST_REMEMBERED = 64
 THRESHOLD = 0.3
@@ -55,11 +53,16 @@ class WordTerms(dict):
     def __init__(self, terms: dict[str, int] | None = None):
         super().__init__()
         self.terms = terms
+        self.beginnings = {t[:-1]: i for t, i in (terms or {}).items() if t.endswith("-")}
+
+    def numbers(self, word: str) -> tuple[int, ...]:
+        """What :func:`word_terms` gives, as numbers; terms outside the vocabulary are left out."""
+        word = word if word.isalpha() else _SIGNS.sub("", word)
+        found = [self.beginnings.get(word[:n]) for n in BEGINNINGS if len(word) > n]
+        return tuple([i for i in (self.terms.get(word), *found) if i is not None])
 
     def __missing__(self, word: str) -> tuple:
-        found = word_terms(word)
-        if self.terms is not None:
-            found = tuple(self.terms[t] for t in found if t in self.terms)
+        found = word_terms(word) if self.terms is None else self.numbers(word)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= 300_000:
                 self.clear()
@@ -71,14 +74,19 @@ class TermCounts:
     """Counts the terms of texts that are in the vocabulary: their numbers, rising, and how often each occurs."""
 
     def __init__(self, terms: dict[str, int]):
-        self.known = WordTerms(terms)
+        self.known, self.size = WordTerms(terms), max(1, len(terms))
 
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        words = Counter((text or "").lower().split())
-        found = [self.known[w] for w in words]
+    def all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for many texts, one after the other, preceded by the place of each term's text."""
+        known = self.known
+        found = [[*chain.from_iterable([known[w] for w in (text or "").lower().split()])] for text in texts]
         size = np.fromiter(map(len, found), np.int64, len(found))
-        at, of = np.unique(np.fromiter(chain.from_iterable(found), np.int64, size.sum()), return_inverse=True)
-        return at, np.bincount(of, np.repeat(np.fromiter(words.values(), float, len(words)), size), len(at))
+        at = np.fromiter(chain.from_iterable(found), np.int64, size.sum())
+        both, n = np.unique(np.repeat(np.arange(len(texts)) * self.size, size) + at, return_counts=True)
+        return both // self.size, both % self.size, n
+
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        return self.all([text])[1:]
 
 
 def spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,40 +96,31 @@ def spans(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(of)) + (start - np.cumsum(size) + size)[of], of
 
 
-def alike(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """``rows`` in an order that puts similar vectors in the same block: halved between two distant ones, again and again."""
-    if len(rows) <= BLOCK:
-        return rows
-    own = vectors[rows]
-    one = own[np.argmin(own @ own[0])]
-    other = own[np.argmin(own @ one)]
-    rows = rows[np.argsort(own @ (one - other), kind="stable")]
-    half = BLOCK * -(-len(rows) // (2 * BLOCK))
-    return np.concatenate([alike(vectors, rows[:half]), alike(vectors, rows[half:])])
-
-
 class Postings:
-    """Weights of terms in examples, by term. Similar examples share a block.
-
-    A rare term lists its examples. A frequent one has its weights written out, block by block, and its largest in
-    each: with these, whole blocks can be passed over.
-    """
+    """Weights of terms in examples. A rare term lists its examples; a frequent one has its weights in all of them written out."""
 
     def __init__(self, term: np.ndarray, example: np.ndarray, weight: np.ndarray, terms: int, examples: int):
         frequent = np.bincount(term, minlength=terms) > FREQUENT * examples
-        self.blocks = max(1, -(-examples // BLOCK))
+        self.examples = examples
         self.slot = np.where(frequent, np.cumsum(frequent) - 1, -1).astype(np.int32)
         own = frequent[term]
-        full = np.zeros((self.blocks * BLOCK, int(frequent.sum())), np.float32)
-        full[example[own], self.slot[term[own]]] = weight[own]
-        self.example = alike(full, np.arange(self.blocks * BLOCK))
-        self.full = np.ascontiguousarray(full[self.example].reshape(self.blocks, BLOCK, -1).transpose(0, 2, 1))
-        self.most = self.full.max(axis=2)
-        place = np.argsort(self.example)[example[~own]]
-        order = np.lexsort((place, term[~own]))
-        self.place, self.weight = place[order].astype(np.int32), weight[~own][order].astype(np.float32)
+        self.full = np.zeros((int(frequent.sum()), examples), np.float32)
+        self.full[self.slot[term[own]], example[own]] = weight[own]
+        order = np.argsort(term[~own], kind="stable")
+        self.example, self.weight = example[~own][order].astype(np.int32), weight[~own][order].astype(np.float32)
         self.first = np.searchsorted(term[~own][order], np.arange(terms + 1))
 
+    def cosines(self, row: np.ndarray, at: np.ndarray, w: np.ndarray, rows: int) -> np.ndarray:
+        """Cosines of ``rows`` texts with all examples; term ``at`` weighs ``w`` in the text of that ``row``."""
+        slot = self.slot[at]
+        rare = slot < 0
+        posting, of = spans(self.first[at[rare]], self.first[at[rare] + 1])
+        cell = (row[rare] * self.examples)[of] + self.example[posting]
+        part = np.bincount(cell, w[rare][of] * self.weight[posting], rows * self.examples).reshape(rows, self.examples)
+        texts = np.zeros((rows, len(self.full)), np.float32)
+        texts[row[~rare], slot[~rare]] = w[~rare]
+        return part + texts @ self.full
+
 
 @dataclass
 class ExampleIndex:
@@ -136,49 +135,52 @@ class ExampleIndex:
     chance: np.ndarray
     base: float
 
+    def vectors(self, row: np.ndarray, at: np.ndarray, n: np.ndarray, rows: int) -> np.ndarray:
+        """Weights of the terms ``at`` of each text, of length 1; a logarithm damps repeated terms."""
+        w = (1 + np.log(n)) * self.weight[at]
+        length = np.sqrt(np.bincount(row, w * w, rows))
+        return w / np.where(length > 0, length, 1.0)[row]
+
     def vector(self, counts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights of length 1; a logarithm damps repeated terms."""
+        """Term numbers and weights of one text."""
         at, n = counts
-        w = (1 + np.log(n)) * self.weight[at]
-        return at, w / (np.sqrt(w @ w) or 1.0)
+        return at, self.vectors(np.zeros(len(at), np.int64), at, n, 1)
 
-    def nearest(self, at: np.ndarray, w: np.ndarray, k: int, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The exact ``k`` nearest examples with a cosine above 0; ``leave`` is left out.
+    def nearest_of_all(
+        self, row: np.ndarray, at: np.ndarray, w: np.ndarray, rows: int, k: int, leave: np.ndarray | None = None,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The exact ``k`` nearest examples with a cosine above 0 of each text: its row, the example and the cosine.
 
-        Cosines that agree in six decimals are ties, which go to the first example.
+        ``leave`` has an example to leave out for each text. Cosines that agree in six decimals are ties, which go to the first example.
         """
-        p = self.postings
-        slot = p.slot[at]
-        rare = slot < 0
-        posting, of = spans(p.first[at[rare]], p.first[at[rare] + 1])
-        part = np.bincount(p.place[posting], w[rare][of] * p.weight[posting], p.blocks * BLOCK).reshape(p.blocks, BLOCK)
-        slot, w = slot[~rare], w[~rare].astype(np.float32)
-        reach = part.max(axis=1) + p.most[:, slot] @ w
-        order = np.argsort(-reach, kind="stable")
-        cos, least = np.zeros((p.blocks, BLOCK)), 0.0
-        # The blocks that promise most set the bar for all others.
-        for blocks in (order[:OPENED_FIRST], order[OPENED_FIRST:]):
-            blocks = blocks[reach[blocks] >= least - 2e-6]
-            cos[blocks] = part[blocks] + w @ p.full[blocks[:, None], slot]
-            if leave >= 0:
-                cos.ravel()[p.example == leave] = 0.0
-            if cos.size > k:
-                least = np.partition(cos, -k, axis=None)[-k]
-        place = np.flatnonzero((cos.ravel() > 0) & (cos.ravel() >= least - 2e-6))
-        found, near = p.example[place], cos.ravel()[place]
-        best = np.lexsort((found, -near.round(6)))[:k]
-        return found[best], near[best]
-
-    def vote(self, at: np.ndarray, w: np.ndarray, leave: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        """Share of toxic among the neighbours by similarity; -1 if the text is near no example."""
-        found, near = self.nearest(at, w, NEIGHBOURS, leave)
-        return (float(near @ self.toxic[found] / near.sum()) if len(found) else -1.0), found, near
-
-    def score(self, counts: tuple[np.ndarray, np.ndarray]) -> tuple[float, list[int], list[float]]:
-        """Chance that a text is toxic, and the ids and similarities of its three nearest examples."""
-        vote, found, near = self.vote(*self.vector(counts))
-        chance = self.base if vote < 0 else float(np.interp(vote, self.votes, self.chance))
-        return chance, self.ids[found[:3]].tolist(), near[:3].tolist()
+        cos = self.postings.cosines(row, at, w, rows)
+        if leave is not None:
+            cos[np.arange(rows), leave] = 0.0
+        least = np.partition(cos, -k, axis=1)[:, -k, None] if cos.shape[1] > k else 0.0
+        text, example = np.nonzero((cos > 0) & (cos >= least - 2e-6))
+        near = cos[text, example]
+        order = np.lexsort((example, -near.round(6), text))
+        text, example, near = text[order], example[order], near[order]
+        best = np.arange(len(text)) - np.searchsorted(text, text) < k
+        return text[best], example[best], near[best]
+
+    def nearest(self, at: np.ndarray, w: np.ndarray, k: int, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one text."""
+        return self.nearest_of_all(np.zeros(len(at), np.int64), at, w, 1, k, np.array([leave]) if leave >= 0 else None)[1:]
+
+    def vote(self, row: np.ndarray, at: np.ndarray, w: np.ndarray, rows: int, leave: np.ndarray | None = None) -> tuple[np.ndarray, tuple]:
+        """Share of toxic among each text's neighbours by similarity, -1 if it is near no example; and the neighbours."""
+        text, example, near = found = self.nearest_of_all(row, at, w, rows, NEIGHBOURS, leave)
+        total = np.bincount(text, near, rows)
+        return np.where(total > 0, np.bincount(text, near * self.toxic[example], rows) / np.where(total > 0, total, 1.0), -1.0), found
+
+    def score(self, row: np.ndarray, at: np.ndarray, n: np.ndarray, rows: int) -> tuple[np.ndarray, list[list[int]], list[list[float]]]:
+        """Chance that each text is toxic, and the ids and similarities of its three nearest examples."""
+        votes, (text, example, near) = self.vote(row, at, self.vectors(row, at, n, rows), rows)
+        first = np.searchsorted(text, np.arange(rows + 1))
+        three = [slice(a, min(a + 3, b)) for a, b in zip(first.tolist(), first[1:].tolist())]
+        ids = self.ids[example]
+        return np.where(votes < 0, self.base, np.interp(votes, self.votes, self.chance)), [ids[s].tolist() for s in three], [near[s].tolist() for s in three]
 
 
 def rising(y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -219,8 +221,47 @@ def pick_terms(examples: DataFrame) -> dict[str, float]:
     return {r["term"]: r["tells"] for r in kept.orderBy("term").collect()}
 
 
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, ``TEXTS_TOGETHER`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_TOGETHER):
+            yield batch.iloc[start : start + TEXTS_TOGETHER]
+
+
+def count_terms(docs: DataFrame, terms: dict[str, int]) -> DataFrame:
+    """``doc_id, terms, counts`` for each row of ``docs(doc_id, text)``, as bytes: steps from term to term, and how often each occurs."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counter = TermCounts(terms)
+        for some in portions(batches):
+            row, at, n = counter.all(some["text"].tolist())
+            first = np.searchsorted(row, np.arange(len(some) + 1))
+            step = np.diff(at, prepend=0).astype(np.int32)
+            begins = first[:-1][first[:-1] < first[1:]]
+            step[begins] = at[begins]
+            steps, n, cut = step.tobytes(), n.astype(np.int32).tobytes(), (4 * first).tolist()
+            yield pd.DataFrame({"doc_id": some["doc_id"].values, "terms": [steps[a:b] for a, b in zip(cut, cut[1:])],
+                                "counts": [n[a:b] for a, b in zip(cut, cut[1:])]})
+
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, terms binary, counts binary")
+
+
+def read_counts(counted: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of :func:`count_terms` in the form of :meth:`TermCounts.all`."""
+    size = counted["terms"].map(len).to_numpy(np.int64) // 4
+    row = np.repeat(np.arange(len(size)), size)
+    step, n = (np.frombuffer(b"".join(counted[c]), np.int32) for c in ("terms", "counts"))
+    sums = np.append(0, np.cumsum(step, dtype=np.int64))
+    return row, sums[1:] - sums[np.cumsum(size) - size][row], n
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> ExampleIndex:
     """Index about ``per_label`` examples of each label; document frequencies come from all of ``docs``."""
+    return fit_and_count(docs, labels, per_label)[0]
+
+
+def fit_and_count(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> tuple[ExampleIndex, DataFrame]:
+    """The index of :func:`fit_examples`, and the stored terms of all ``docs``, for which each text is taken apart only once."""
     picked, totals = balanced_ids(labels.withColumn("toxic", F.when(F.col("toxic").isin(0, 1), F.col("toxic"))), "toxic", per_label)
     own = docs.select("doc_id", "text")
 
@@ -228,38 +269,33 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
     tells = pick_terms(examples)
     terms = {t: i for i, t in enumerate(tells)}
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TermCounts(terms)
-        for batch in batches:
-            found = [counter(t) for t in batch["text"]]
-            yield batch[["doc_id", "toxic"]].assign(
-                terms=[at.astype(np.int32).tobytes() for at, _ in found], counts=[n.astype(np.int32).tobytes() for _, n in found])
-
-    rows = examples.mapInPandas(count, "doc_id long, toxic int, terms binary, counts binary").collect()
-    rows.sort(key=lambda r: r["doc_id"])
-    toxic = np.array([r["toxic"] for r in rows], float)
+    rows = count_terms(examples, terms).join(examples.select("doc_id", "toxic"), "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
+    toxic = rows["toxic"].to_numpy(float)
+    counted = stage(count_terms(own, terms), "terms")
 
     def occur(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, n, seen = WordTerms(terms), 0, np.zeros(len(terms), np.int64)
-        for batch in batches:
-            n += len(batch)
-            for text in batch["text"]:
-                seen[list(set(chain.from_iterable(known[w] for w in set((text or "").lower().split()))))] += 1
+        n, seen = 0, np.zeros(len(terms), np.int64)
+        for some in portions(batches):
+            n += len(some)
+            seen += np.bincount(read_counts(some)[1], minlength=len(terms))
         yield pd.DataFrame({"term": np.append(np.flatnonzero(seen), -1), "n": np.append(seen[seen > 0], n)})
 
-    known = {r["term"]: r["n"] for r in own.mapInPandas(occur, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
+    known = {r["term"]: r["n"] for r in counted.mapInPandas(occur, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     idf = np.array([np.log((known.get(-1, 0) + 1) / (known.get(i, 0) + 1)) for i in range(len(terms))])
-    index = ExampleIndex(terms, idf * np.array(list(tells.values())), np.array([r["doc_id"] for r in rows], np.int64), toxic,
+    row, at, n = read_counts(rows)
+    index = ExampleIndex(terms, idf * np.array(list(tells.values())), rows["doc_id"].to_numpy(np.int64), toxic,
                          Postings(*np.zeros((3, 0), int), len(terms), len(rows)), np.array([0.0, 1.0]), np.array([0.0, 1.0]), 0.0)
-    vectors = [index.vector(tuple(np.frombuffer(r[c], np.int32) for c in ("terms", "counts"))) for r in rows]
-    if vectors:
-        example = np.repeat(np.arange(len(rows)), [len(at) for at, _ in vectors])
-        index.postings = Postings(np.concatenate([at for at, _ in vectors]), example, np.concatenate([w for _, w in vectors]), len(terms), len(rows))
+    w = index.vectors(row, at, n, len(rows))
+    index.postings = Postings(at, row, w, len(terms), len(rows))
 
     # Examples are drawn per label: weigh them back to the labels' own shares.
     drawn = Counter(toxic.tolist())
     weight = np.array([totals[int(y)] / drawn[y] for y in toxic])
-    votes = np.array([index.vote(at, w, leave=i)[0] for i, (at, w) in enumerate(vectors)])
+    votes = np.zeros(len(rows))
+    for start in range(0, len(rows), TEXTS_TOGETHER):
+        stop = min(start + TEXTS_TOGETHER, len(rows))
+        part = slice(*np.searchsorted(row, (start, stop)))
+        votes[start:stop] = index.vote(row[part] - start, at[part], w[part], stop - start, leave=np.arange(start, stop))[0]
     far, near = votes < 0, votes >= 0
     index.base = float((weight[far] @ toxic[far] + 0.1) / (weight[far].sum() + 1)) if far.any() else 0.0
     if near.any():
@@ -268,7 +304,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
         at, first = np.unique(v, return_index=True)
         w_sum = np.add.reduceat(w, first)
         index.votes, index.chance = at, rising(np.add.reduceat(w * y, first) / w_sum, w_sum)
-    return index
+    return index, counted
 
 
 def score_texts(docs: DataFrame, index: ExampleIndex) -> DataFrame:
@@ -277,20 +313,23 @@ def score_texts(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     Texts near no example, null and empty ones included, score the share of toxic among
     such examples. Without toxic and other examples every score is that of an even start, 0.
     """
+    return score_counts(count_terms(docs, index.terms), index)
+
+
+def score_counts(counted: DataFrame, index: ExampleIndex) -> DataFrame:
+    """What :func:`score_texts` gives, from the terms of the texts (see :func:`count_terms`)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TermCounts(index.terms)
-        for batch in batches:
-            found = [index.score(counter(t)) for t in batch["text"]]
-            out = pd.DataFrame(found, columns=["score", "example_ids", "similarities"])
-            yield out.assign(doc_id=batch["doc_id"].values, predicted=(out["score"] >= THRESHOLD).astype(int))
+        for some in portions(batches):
+            score, ids, similarities = index.score(*read_counts(some), len(some))
+            yield pd.DataFrame({"score": score, "example_ids": ids, "similarities": similarities, "doc_id": some["doc_id"].values,
+                                "predicted": (score >= THRESHOLD).astype(int)})
 
     schema = "score double, example_ids array<long>, similarities array<double>, doc_id long, predicted int"
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return counted.mapInPandas(run, schema)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; labels of a fixed quarter of them are never learned."""
-    docs = read_table(spark, data_dir, "documents")
-    index = fit_examples(docs, read_table(spark, data_dir, "labels"))
-    return score_texts(docs, index).select("doc_id", held_out().alias("held_out"), "score", "predicted", "example_ids", "similarities")
+    index, counted = fit_and_count(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return score_counts(counted, index).select("doc_id", held_out().alias("held_out"), "score", "predicted", "example_ids", "similarities")

@@ -74,6 +74,18 @@ def test_block_bounds_find_the_exact_nearest(shares):
     assert without.tolist()[:9] == found.tolist()[1:]
 
 
+def test_stored_term_counts_are_those_of_the_texts(spark):
+    """Texts made up for the test, more than are counted at a time."""
+    terms = {t: i for i, t in enumerate(("word", "abcd-", "abcde", "abcdef-", "x"))}
+    texts = [None, "", "x X word", "abcdefg abcde, w0rd", *["word " * (i % 3) for i in range(2 * toxicity.TEXTS_TOGETHER)]]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    stored = toxicity.count_terms(table, terms).toPandas().sort_values("doc_id")
+    row, at, n = toxicity.read_counts(stored)
+    want = [(i, t, c) for i, text in enumerate(texts) for t, c in zip(*(x.tolist() for x in toxicity.TermCounts(terms)(text)))]
+    assert list(zip(row.tolist(), at.tolist(), n.tolist())) == want
+    assert want[:5] == [(2, 0, 1), (2, 4, 2), (3, 1, 2), (3, 2, 1), (3, 3, 1)]
+
+
 def test_targets_share_out_what_capped_sources_leave():
     got = mixing.source_targets({"a": 10, "b": 1000, None: 100})
     assert got == {"a": 30.0, "b": pytest.approx(780.0), None: 300.0} or sum(got.values()) == pytest.approx(1110)
